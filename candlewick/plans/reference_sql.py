@@ -1,0 +1,12 @@
+"""Reference SQL (DuckDB) stating what some jobs return, for testing them."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_DIR = Path(__file__).with_name("sql")
+
+
+def all_queries() -> dict[str, str]:
+    """Job name -> SQL over tables registered as views under their names."""
+    return {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}
