@@ -78,6 +78,8 @@ def partial_candle_aggs(price: str = "price_deal") -> list[Column]:
     The state keeps the order keys of its open and close, so states of the
     same candle computed from different trades merge exactly with
     ``merge_candle_aggs`` (the basis of rollups and incremental updates).
+    The order key is built from the trade's own ``moment``, so the bucket
+    must live in another column while these run.
     """
     key = order_key(price=price)
     return [
@@ -110,12 +112,13 @@ def finish_candles(states: DataFrame, keys: list[str]) -> DataFrame:
 
 def candle_states(trades: DataFrame, spec: CandleSpec, extra_keys: list[str] | None = None) -> DataFrame:
     """Mergeable candle states of the counted trades, keyed by symbol and moment."""
-    keys = (extra_keys or []) + ["symbol", "moment"]
+    extra = extra_keys or []
     return (
-        counted_trades(trades.select(*(extra_keys or []), "symbol", "moment", "id_deal", "price_deal"), spec)
-        .withColumn("moment", candle_start(F.col("moment"), spec.width_ms))
-        .groupBy(*keys)
+        counted_trades(trades.select(*extra, "symbol", "moment", "id_deal", "price_deal"), spec)
+        .withColumn("bucket", candle_start(F.col("moment"), spec.width_ms))
+        .groupBy(*extra, "symbol", "bucket")
         .agg(*partial_candle_aggs())
+        .withColumnRenamed("bucket", "moment")
     )
 
 

@@ -38,9 +38,10 @@ def fine_states(trades: DataFrame, width_ms: int) -> DataFrame:
     return (
         trades.select("symbol", "moment", "id_deal", "price_deal")
         .filter(F.col("moment").isNotNull())
-        .withColumn("moment", candle_start(F.col("moment"), width_ms))
-        .groupBy("symbol", "moment")
+        .withColumn("bucket", candle_start(F.col("moment"), width_ms))
+        .groupBy("symbol", "bucket")
         .agg(*partial_candle_aggs())
+        .withColumnRenamed("bucket", "moment")
     )
 
 

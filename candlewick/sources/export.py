@@ -34,4 +34,5 @@ def write_trade_csv(trades: DataFrame, out_dir: str, mode: str = "overwrite") ->
     (trade_csv_fields(trades).write.mode(mode)
      .option("header", True).option("quote", "").option("escape", "")
      .option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out_dir))
