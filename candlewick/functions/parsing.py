@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # yyyyMMddHHmmssSSS: 17 ASCII digits, minute and second tens digit 0-5.
 MOMENT_17_RE = r"^[0-9]{10}[0-5][0-9][0-5][0-9][0-9]{3}$"
+MOMENT_17_GROUPS_RE = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{3})$"
 INTEGER_RE = r"^[+-]?[0-9]+$"
 DECIMAL4_RE = r"^[+-]?[0-9]+(\.[0-9]{1,4})?$"
 DECIMAL1_RE = r"^-?[0-9]+(\.[0-9])?$"
@@ -35,11 +36,10 @@ def parse_moment(text: Column | str) -> Column:
     and the session's parser policy is left alone.
     """
     t = _col(text)
-    seconds = t.substr(13, 5).cast("decimal(5,0)") / F.lit(1000)
-    ts = F.try_make_timestamp_ntz(
-        t.substr(1, 4).cast("int"), t.substr(5, 2).cast("int"), t.substr(7, 2).cast("int"),
-        t.substr(9, 2).cast("int"), t.substr(11, 2).cast("int"), seconds.cast("decimal(8,6)"),
-    )
+    # Rewritten to ISO text and cast: one compact expression, which matters
+    # because filters on the result are inlined wherever the moment is used.
+    iso = F.regexp_replace(t, MOMENT_17_GROUPS_RE, "$1-$2-$3 $4:$5:$6.$7")
+    ts = iso.try_cast("timestamp_ntz")
     return F.when(t.rlike(MOMENT_17_RE), ts)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.functions.spec import CandleSpec
 from candlewick.operators.candles import candles
 from candlewick.sources.sinks import format_candles, write_candle_files
-from candlewick.sources.trade_lines import ingest_trades, read_text_lines
+from candlewick.plans.storage import new_folder
+from candlewick.sources.trade_lines import ingest_trades, materialize, read_text_lines
 
 
 def _check_not_inside(input_path: str | None, out_dir: str) -> None:
@@ -43,9 +44,17 @@ def read_trade_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_csv(spark: SparkSession, path: str, out_dir: str, spec: CandleSpec = CandleSpec(),
-            sort: bool = False, clean: bool = False) -> None:
-    """The job over trade CSV files under ``path``."""
-    run(read_trade_csv(spark, path), out_dir, spec, sort=sort, clean=clean, input_path=path)
+            sort: bool = False, clean: bool = False, trades_table: str | None = None) -> None:
+    """The job over trade CSV files under ``path``.
+
+    The files are first loaded into a typed trade table (``trades_table``, or
+    a fresh folder under the shared checkpoint folder), then candles are
+    computed from that table.
+    """
+    if clean:
+        _check_not_inside(path, out_dir)
+    typed = materialize(read_trade_csv(spark, path), trades_table or new_folder(spark, "trades"))
+    run(typed, out_dir, spec, sort=sort, clean=clean, input_path=path)
 
 
 def run_from_config(spark: SparkSession, path: str, config_xml: str, out_dir: str,

@@ -11,6 +11,7 @@ buckets, trading days 2023-01-01 up to 2024-01-01, session 10:00 to 18:00.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,10 +77,16 @@ def candles_trimmed_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candles_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candles over the trade table and the delivered CSV lines together."""
+    """Candles over the trade table and the delivered CSV lines together.
+
+    The lines are first loaded into a typed trade table in the shared
+    folder, so the candle scan reads typed columns with pushed-down filters
+    instead of re-parsing text wherever a filter uses a parsed value.
+    """
     d = as_trades(deals(spark, tables_dir))
-    csv = as_trades(trade_lines.ingest_trades(table(spark, tables_dir, "deal_lines")))
-    return candles(d.unionByName(csv), MAIN)
+    typed = trade_lines.materialize(trade_lines.ingest_trades(lines(spark, tables_dir)),
+                                    new_folder(spark, "trades"))
+    return candles(d.unionByName(as_trades(typed)), MAIN)
 
 
 def multi_width_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,11 +236,16 @@ def trades_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_to(raw_lines: DataFrame, trades_path: str, quarantine_path: str) -> None:
     """Write the typed trades and the quarantined lines as two Parquet tables.
 
-    The lines are parsed once per table; each write is an independent job
-    that can be retried on its own.
+    The lines are parsed once and kept (memory, spilling to disk) for the two
+    writes; each write is an independent job that can be retried on its own.
     """
-    trade_lines.ingest_trades(raw_lines).write.mode("overwrite").parquet(trades_path)
-    trade_lines.quarantine(raw_lines).write.mode("overwrite").parquet(quarantine_path)
+    parsed = trade_lines.parse_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.select("file_name", "line_no", *trade_lines.TRADE_FIELDS).write.mode("overwrite").parquet(trades_path)
+        (parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+         .write.mode("overwrite").parquet(quarantine_path))
+    finally:
+        parsed.unpersist()
 
 
 def trade_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

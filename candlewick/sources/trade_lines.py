@@ -90,6 +90,17 @@ def ingest_trades(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select("file_name", "line_no", *TRADE_FIELDS)
 
 
+def materialize(trades: DataFrame, path: str) -> DataFrame:
+    """Write a trade table to ``path`` (Parquet) and return it read back.
+
+    Used between parsing and candles: the written table cuts the lineage to
+    the raw text, can be reused, and lets later filters reach a columnar
+    scan rather than being re-evaluated over the text.
+    """
+    trades.write.mode("overwrite").parquet(path)
+    return trades.sparkSession.read.parquet(path)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Data lines that cannot make a usable trade, with the first reason."""
     return (parse_lines(lines).filter(F.col("reason").isNotNull())
