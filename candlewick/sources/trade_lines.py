@@ -187,7 +187,9 @@ def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False)
     blocks = raw.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    rel = F.url_decode(F.substring(F.col("_path"), len(_qualified(spark, root)) + 2, 1 << 30))
+    # Compare URI paths only: the scheme may be written file:/ or file:///.
+    uri_path = F.regexp_extract(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", 2)
+    rel = F.url_decode(F.substring(uri_path, len(_root_uri_path(spark, root)) + 2, 1 << 30))
     return raw.join(blocks.select("_path", "_block", "_first", "_offset"), ["_path", "_block"]).select(
         rel.alias("file_name"),
         (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("int").alias("line_no"),
@@ -201,9 +203,9 @@ def read_text_lines(spark, path: str, landed_at: bool = False) -> DataFrame:
     return number_lines(spark, scan_text(spark, path), path, landed_at)
 
 
-def _qualified(spark, path: str) -> str:
-    """The fully qualified URI of a directory, as Spark reports file paths."""
+def _root_uri_path(spark, path: str) -> str:
+    """The URI path of a directory as Spark reports file paths, no trailing slash."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().toString().rstrip("/")
+    return fs.makeQualified(p).toUri().getRawPath().rstrip("/")
