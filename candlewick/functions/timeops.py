@@ -24,18 +24,24 @@ def day_start(moment: Column | str) -> Column:
     return F.to_date(_col(moment)).cast("timestamp_ntz")
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def millis_of_day(moment: Column | str) -> Column:
     """Milliseconds from the moment's midnight, 0 to 86,399,999.
 
     Sub-millisecond digits are truncated, never rounded, and no time zone
-    is involved.
+    is involved.  ``unix_timestamp`` of a zoneless value counts its wall
+    clock as seconds (truncated toward zero), and the microseconds within
+    the second are the same in every zone, because zone offsets are whole
+    seconds; both are plain integer arithmetic on the stored value.
     """
     m = _col(moment)
-    # Field arithmetic rather than timestamp_diff: the latter converts to a
-    # zoned timestamp, which would shift results on daylight-saving days.
-    seconds = F.extract(F.lit("SECOND"), m)  # decimal(8,6), microseconds kept
-    return (F.hour(m) * 3_600_000 + F.minute(m) * 60_000
-            + F.floor(seconds * 1000)).cast("bigint")
+    truncated = F.unix_timestamp(m)
+    micros_in_second = F.pmod(F.unix_micros(m.cast("timestamp")), F.lit(1_000_000))
+    before_epoch = (m < F.lit(_EPOCH).cast("timestamp_ntz")) & (micros_in_second != 0)
+    seconds = truncated - F.when(before_epoch, F.lit(1)).otherwise(F.lit(0))
+    return (F.pmod(seconds, F.lit(86_400)) * 1000 + F.floor(micros_in_second / 1000)).cast("bigint")
 
 
 def candle_start(moment: Column | str, width_ms: int | Column) -> Column:
