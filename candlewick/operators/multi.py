@@ -33,6 +33,16 @@ def fine_width(widths: list[int]) -> int:
     return reduce(math.gcd, [int(w) for w in widths], 60_000)
 
 
+# The divisors of one minute in ms, largest first: every fine width is one.
+_MINUTE_DIVISORS = sorted((d for d in range(1, 60_001) if 60_000 % d == 0), reverse=True)
+
+
+def fine_width_col(width_ms) -> "F.Column":
+    """Per row, the greatest divisor of one minute that divides ``width_ms``."""
+    w = F.col(width_ms) if isinstance(width_ms, str) else width_ms
+    return F.coalesce(*[F.when(w % d == 0, F.lit(d)) for d in _MINUTE_DIVISORS])
+
+
 def fine_states(trades: DataFrame, width_ms: int) -> DataFrame:
     """Candle states of all trades with a moment at the fine width."""
     return (
@@ -60,44 +70,59 @@ def _roll_up(states: DataFrame, specs: DataFrame, key: str) -> DataFrame:
     return finish_candles(merged, [key, "symbol", "moment"])
 
 
+def _bounded(trades: DataFrame, lo, hi, mlo: int, mhi: int) -> DataFrame:
+    """Trades inside the union of some specs' dates and sessions.
+
+    The date bounds are literals, so they reach the scan as pushed filters.
+    """
+    m = F.col("moment")
+    mod = minute_of_day(m)
+    return trades.filter((m >= ntz_literal(lo)) & (m < ntz_literal(hi)) & (mod >= mlo) & (mod < mhi))
+
+
 def candles_for_specs(trades: DataFrame, specs: DataFrame, key: str = "spec_id") -> DataFrame:
     """Candles of every row of ``specs``, tagged with its ``key``.
 
     ``specs`` holds resolved, valid parameters: ``key``, ``width_ms``,
     ``date_from`` and ``date_to`` (dates, the end exclusive) and
     ``minute_from`` and ``minute_to`` (session minutes, the end exclusive).
-    Its distinct widths and its size are read first (small actions on the
-    configuration table only).
+
+    Specs are grouped by fine width (the greatest divisor of one minute that
+    divides their width); each group reads only the trades inside its specs'
+    combined dates and session, so a one-millisecond spec over five minutes
+    does not force millisecond states over the whole day for every spec.
+    Only per-group summaries (at most one row per divisor of a minute) reach
+    the Spark driver; the spec rows themselves are joined by broadcast, in
+    pieces of bounded size.
     """
-    specs = specs.select(key, "width_ms", "date_from", "date_to", "minute_from", "minute_to")
-    summary = specs.agg(
-        F.collect_set("width_ms").alias("widths"), F.count(F.lit(1)).alias("n"),
+    specs = (specs.select(key, "width_ms", "date_from", "date_to", "minute_from", "minute_to")
+             .withColumn("_fine", fine_width_col("width_ms")))
+    groups = specs.groupBy("_fine").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min("date_from").alias("lo"), F.max("date_to").alias("hi"),
         F.min("minute_from").alias("mlo"), F.max("minute_to").alias("mhi"),
-    ).first()
-    widths, n_specs = list(summary["widths"]), summary["n"]
-    schema_keys = [key, "symbol", "moment", "open", "high", "low", "close"]
-    if not widths:
-        return trades.sparkSession.createDataFrame(
-            [], f"{key} {specs.schema[key].dataType.simpleString()}, symbol string, moment timestamp_ntz, "
-                "open decimal(15,4), high decimal(15,4), low decimal(15,4), close decimal(15,4)")
-    # Trades outside every configuration's dates and session never count;
-    # the date bounds are literals, so they reach the scan as pushed filters.
-    m = F.col("moment")
-    mod = minute_of_day(m)
-    trades = trades.filter(
-        (m >= ntz_literal(summary["lo"])) & (m < ntz_literal(summary["hi"]))
-        & (mod >= summary["mlo"]) & (mod < summary["mhi"]))
-    states = fine_states(trades, fine_width(widths))
-    if n_specs <= MAX_BROADCAST_SPECS:
-        return _roll_up(states, specs, key).select(*schema_keys)
-    # Many configurations: split them into pieces of bounded size by key rank,
-    # each piece broadcast separately; the fine states are reused by each.
-    n_pieces = math.ceil(n_specs / MAX_BROADCAST_SPECS)
-    ranked = specs.withColumn("_piece", F.ntile(n_pieces).over(Window.orderBy(key)))
-    parts = [_roll_up(states, ranked.filter(F.col("_piece") == i).drop("_piece"), key)
-             for i in range(1, n_pieces + 1)]
-    return reduce(DataFrame.unionByName, parts).select(*schema_keys)
+    ).collect()
+    out_cols = [key, "symbol", "moment", "open", "high", "low", "close"]
+    parts = []
+    for g in groups:
+        if g["lo"] >= g["hi"] or g["mlo"] >= g["mhi"]:
+            continue
+        states = fine_states(_bounded(trades, g["lo"], g["hi"], g["mlo"], g["mhi"]), int(g["_fine"]))
+        group_specs = specs.filter(F.col("_fine") == g["_fine"]).drop("_fine")
+        n_pieces = max(1, math.ceil(g["n"] / MAX_BROADCAST_SPECS))
+        if n_pieces == 1:
+            parts.append(_roll_up(states, group_specs, key))
+            continue
+        ranked = group_specs.withColumn("_piece", F.ntile(n_pieces).over(Window.orderBy(key)))
+        parts += [_roll_up(states, ranked.filter(F.col("_piece") == i).drop("_piece"), key)
+                  for i in range(1, n_pieces + 1)]
+    if not parts:
+        spark = trades.sparkSession
+        return spark.createDataFrame([], specs.select(key).schema).select(
+            key, *[F.lit(None).cast(t).alias(c) for c, t in
+                   [("symbol", "string"), ("moment", "timestamp_ntz"), ("open", "decimal(15,4)"),
+                    ("high", "decimal(15,4)"), ("low", "decimal(15,4)"), ("close", "decimal(15,4)")]])
+    return reduce(DataFrame.unionByName, [p.select(*out_cols) for p in parts])
 
 
 def multi_width_candles(trades: DataFrame, widths: list[int], date_from, date_to,

@@ -67,19 +67,21 @@ def read_candle_lines(spark, out_dir: str) -> DataFrame:
             .select(F.col(KEY).alias("file_symbol"), F.col("value").alias("line")))
 
 
-# A written line: the symbol (which may itself hold spaces) then five fields.
-_LINE_RE = r"^(.*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*)$"
-
-
 def parse_written_line(line: str = "line") -> list:
-    """Columns of a line this module wrote, read exactly (spaces kept)."""
-    c = F.col(line)
+    """Columns of a line this module wrote, read exactly (spaces kept).
+
+    The last five fields are the moment and the prices; everything before
+    them is the symbol, so a symbol holding a comma is still read back whole.
+    """
+    parts = F.split(F.col(line), ",", -1)
+    n = F.size(parts)
 
-    def part(i: int):
-        return F.regexp_extract(c, _LINE_RE, i)
+    def tail(k: int):
+        return F.get(parts, n - k)
 
-    return [part(1).alias("symbol"), part(2).alias("moment")] + [
-        F.when(part(i + 3) != "", part(i + 3)).cast("decimal(13,1)").alias(p) for i, p in enumerate(PRICES)
+    symbol = F.array_join(F.slice(parts, F.lit(1), n - 5), ",")
+    return [symbol.alias("symbol"), tail(5).alias("moment")] + [
+        F.when(tail(4 - i) != "", tail(4 - i)).cast("decimal(13,1)").alias(p) for i, p in enumerate(PRICES)
     ]
 
 
