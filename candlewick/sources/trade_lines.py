@@ -171,7 +171,8 @@ def scan_text(spark, path: str, streaming: bool = False,
     )
 
 
-def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False) -> DataFrame:
+def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False,
+                 splits: int | None = None) -> DataFrame:
     """A lines table ``(file_name, line_no, line)`` from a batch ``scan_text``.
 
     No file passes through one task whole: Spark splits files as usual.  A
@@ -179,7 +180,9 @@ def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False)
     read in order and their generated ids are consecutive, so the number is
     the count of lines in the file's earlier splits plus the row's offset in
     its split.  Only one row per split, tiny next to the lines, is aggregated
-    and joined back.  ``file_name`` is the path relative to ``root``.
+    and joined back: by broadcast when ``splits`` (an upper estimate of the
+    number of splits; None for a bounded micro-batch) is small enough, else
+    by a shuffle join.  ``file_name`` is the path relative to ``root``.
     """
     from pyspark.sql import Window
 
@@ -187,6 +190,9 @@ def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False)
     blocks = raw.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if splits is None or splits <= MAX_BROADCAST_SPLITS:
+        # One row per split: joined locally to the lines, which never move.
+        blocks = F.broadcast(blocks)
     # Compare URI paths only: the scheme may be written file:/ or file:///.
     uri_path = F.regexp_extract(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", 2)
     rel = F.url_decode(F.substring(uri_path, len(_root_uri_path(spark, root)) + 2, 1 << 30))
@@ -198,9 +204,23 @@ def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False)
     )
 
 
+# Largest number of file splits whose offsets are broadcast to the line scan
+# (a few bytes per split); beyond it Spark joins them by shuffle instead.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
+def estimated_splits(spark, path: str) -> int:
+    """Upper estimate of the file splits under ``path``, from one listing call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    summary = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p)
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("bB"))
+    return summary.getLength() // max(split, 1) + summary.getFileCount() + 1
+
+
 def read_text_lines(spark, path: str, landed_at: bool = False) -> DataFrame:
     """Raw text files under ``path`` as a lines table ``(file_name, line_no, line)``."""
-    return number_lines(spark, scan_text(spark, path), path, landed_at)
+    return number_lines(spark, scan_text(spark, path), path, landed_at, splits=estimated_splits(spark, path))
 
 
 def _root_uri_path(spark, path: str) -> str:
