@@ -15,7 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions import formatting, timeops
 from candlewick.functions.spec import CandleSpec
+from candlewick.functions.timeops import in_date_range, in_session
 from candlewick.operators import checks, multi, rollup, specs, windows
 from candlewick.operators.candles import as_trades, candles, counted_trades, trade_buckets as _buckets
 from candlewick.plans import job
@@ -157,6 +159,63 @@ def candles_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.daily_rollup(table(spark, tables_dir, "stored_candles"))
 
 
+# -- single steps of the candle computation, each over the whole deals table --------
+
+def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals whose calendar day is in the standard date range, all columns."""
+    return deals(spark, tables_dir).filter(in_date_range(F.col("moment"), MAIN.date_from, MAIN.date_to))
+
+
+def filter_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals whose clock time cut to the minute is in the standard session, any day."""
+    return deals(spark, tables_dir).filter(in_session(F.col("moment"), MAIN.minute_from, MAIN.minute_to))
+
+
+def millis_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every deal with a moment and its milliseconds since its own midnight."""
+    return (deals(spark, tables_dir).filter(F.col("moment").isNotNull())
+            .select("symbol", "moment", "id_deal", timeops.millis_of_day(F.col("moment")).alias("millis_of_day")))
+
+
+def candle_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every deal with a moment and the start of its five-minute bucket."""
+    return (deals(spark, tables_dir).filter(F.col("moment").isNotNull())
+            .select("symbol", "moment", "id_deal", timeops.candle_start(F.col("moment"), MAIN.width_ms).alias("bucket")))
+
+
+def project_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared event table adapted to the four trade columns."""
+    return as_trades(table(spark, tables_dir, "events"), "event_type", "ts", "event_id", "value")
+
+
+def candle_high_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest and lowest price of each candle."""
+    return ohlc_candles(spark, tables_dir).select("symbol", "moment", "high", "low")
+
+
+def candle_open_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and closing price of each candle."""
+    return ohlc_candles(spark, tables_dir).select("symbol", "moment", "open", "close")
+
+
+def trim_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candle's raw symbol next to the trimmed one its file is named by."""
+    c = ohlc_candles(spark, tables_dir)
+    return c.select(F.col("symbol").alias("raw_symbol"), formatting.trim_symbol("symbol").alias("symbol"), "moment")
+
+
+def format_moment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candle's start next to its 17-digit text form."""
+    c = ohlc_candles(spark, tables_dir)
+    return c.select("symbol", "moment", formatting.format_moment("moment").alias("moment_text"))
+
+
+def round_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candle with its four prices rounded to one decimal, halves away from zero."""
+    c = ohlc_candles(spark, tables_dir)
+    return c.select("symbol", "moment", *[formatting.round_price(p).alias(p) for p in sinks.PRICES])
+
+
 # -- the file job -------------------------------------------------------------------
 
 def _written(spark: SparkSession, out_dir: str) -> DataFrame:
