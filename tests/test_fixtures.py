@@ -146,3 +146,22 @@ def test_clean_refuses_input_inside_output(spark, tmp_dir):
     write_text(src / "t.csv", CLEAN)
     with pytest.raises(ValueError, match="inside the output"):
         job.run_csv(spark, str(src), str(Path(tmp_dir) / "out"), CandleSpec(), clean=True)
+
+
+def test_invalid_config_fails_before_writing(spark, tmp_dir):
+    from candlewick.functions.spec import SpecError
+
+    src = Path(tmp_dir) / "in"
+    write_text(src / "t.csv", CLEAN)
+    out = Path(tmp_dir) / "out"
+    bad = "<configuration><property><name>candle.time.to</name><value>2400</value></property></configuration>"
+    with pytest.raises(SpecError, match="candle.time.to"):
+        job.run_from_config(spark, str(src), bad, str(out))
+    assert not out.exists()
+    good = ("<configuration><property><name>candle.width</name><value>60000</value></property>"
+            "<property><name>candle.date.from</name><value>20110111</value></property>"
+            "<property><name>candle.date.to</name><value>20110113</value></property>"
+            "<property><name>candle.width</name><value>172800000</value></property></configuration>")
+    job.run_from_config(spark, str(src), good, str(out))
+    assert sorted(r.moment for r in sinks.read_candle_files(spark, str(out)).collect()) == [
+        "20110111000000000", "20110112000000000"]
