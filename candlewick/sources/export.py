@@ -29,10 +29,14 @@ def write_trade_csv(trades: DataFrame, out_dir: str, mode: str = "overwrite") ->
     """Write trade CSV files, each starting with the trade header line.
 
     Quoting is switched off, as the format has none; fields are written
-    exactly as ``trade_csv_lines`` renders them.
+    exactly as ``trade_csv_lines`` renders them.  The CSV writer quotes a
+    field that starts with its comment character, which defaults to ``#``
+    (the header's first field), so the comment character is moved to U+0001,
+    a character trade fields never start with.
     """
     (trade_csv_fields(trades).write.mode(mode)
      .option("header", True).option("quote", "").option("escape", "")
      .option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("comment", "\u0001")
      .csv(out_dir))
