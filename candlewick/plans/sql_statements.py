@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what some jobs return, for testing them."""
+"""DuckDB SQL stating what some jobs return, used to test the jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with SQL stating their results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from candlewick.plans import reference_sql, table_jobs
+from candlewick.plans import sql_statements, table_jobs
 from tests.helpers import bag, duck_rows
 
-SQL = reference_sql.all_queries()
+SQL = sql_statements.all_queries()
 NAMES = sorted(n for n in SQL if hasattr(table_jobs, n))
 
 
