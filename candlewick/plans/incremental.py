@@ -40,14 +40,20 @@ def stage_delta(spark: SparkSession, lines: DataFrame, store: str, run_key: str,
     candle_states(trades, spec).write.mode("overwrite").parquet(f"{store}/deltas/run={run_key}")
 
 
-def commit_run(spark: SparkSession, lines: DataFrame, store: str, run_key: str) -> None:
-    """Record the files the run consumed; this marks the run as finished."""
-    (lines.select("file_name").distinct().write.mode("overwrite")
-     .parquet(f"{store}/runs/run={run_key}"))
+def commit_run(spark: SparkSession, lines: DataFrame, store: str, run_key: str,
+               files: list[str] | None = None) -> None:
+    """Record the files the run consumed; this marks the run as finished.
+
+    ``files`` is the list the caller selected the lines by, when it has one;
+    otherwise the file names are read from the lines.
+    """
+    consumed = (spark.createDataFrame([(f,) for f in files], "file_name string") if files is not None
+                else lines.select("file_name").distinct())
+    consumed.write.mode("overwrite").parquet(f"{store}/runs/run={run_key}")
 
 
 def update_candles(spark: SparkSession, lines: DataFrame, store: str, run_key: str,
-                   spec: CandleSpec) -> bool:
+                   spec: CandleSpec, files: list[str] | None = None) -> bool:
     """One run: stage and commit the run's delta unless it is already committed.
 
     Returns False when the run had already finished (nothing is written).
@@ -55,7 +61,7 @@ def update_candles(spark: SparkSession, lines: DataFrame, store: str, run_key: s
     if is_committed(spark, store, run_key):
         return False
     stage_delta(spark, lines, store, run_key, spec)
-    commit_run(spark, lines, store, run_key)
+    commit_run(spark, lines, store, run_key, files)
     return True
 
 
