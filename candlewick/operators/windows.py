@@ -7,7 +7,7 @@ candle aggregate, so the attached values always equal the candle's own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.spec import CandleSpec
@@ -20,15 +20,25 @@ def _bucketed(trades: DataFrame, spec: CandleSpec) -> DataFrame:
     return with_bucket(counted_trades(trades.select(*_TRADE_COLUMNS), spec), spec.width_ms)
 
 
-def with_open(trades: DataFrame, spec: CandleSpec) -> DataFrame:
-    """Counted trades plus ``bucket`` and ``open``, the candle's opening price.
+def _attach(trades: DataFrame, value: str, key_agg) -> DataFrame:
+    """Counted trades joined to one value per candle, computed by an aggregate.
 
-    An unordered window over (symbol, bucket) takes the least order key of
-    the whole group: one shuffle of the counted trades, no per-row sort key
-    beyond the group.
+    The per-candle value comes from a partial-then-final aggregate, so a hot
+    candle never gathers its trades in one task; the join back to the trades
+    is by broadcast when Spark measures the candle side as small, and
+    otherwise a shuffle join whose skewed keys adaptive execution splits.
+    The symbol matches NULL to NULL, as NULL is a candle group of its own.
     """
-    group = Window.partitionBy("symbol", "bucket")
-    return _bucketed(trades, spec).withColumn("open", F.min(order_key()).over(group)["p"])
+    t = trades
+    per_candle = (t.groupBy("symbol", "bucket").agg(key_agg.alias("_k"))
+                  .select(F.col("symbol").alias("_s"), F.col("bucket").alias("_b"), F.col("_k.p").alias(value)))
+    cond = t["symbol"].eqNullSafe(per_candle["_s"]) & (t["bucket"] == per_candle["_b"])
+    return t.join(per_candle, cond, "inner").drop("_s", "_b")
+
+
+def with_open(trades: DataFrame, spec: CandleSpec) -> DataFrame:
+    """Counted trades plus ``bucket`` and ``open``, the candle's opening price."""
+    return _attach(_bucketed(trades, spec), "open", F.min(order_key()))
 
 
 def with_close(trades: DataFrame, spec: CandleSpec, running: bool = False) -> DataFrame:
@@ -44,5 +54,4 @@ def with_close(trades: DataFrame, spec: CandleSpec, running: bool = False) -> Da
     df = _bucketed(trades, spec)
     if running:
         return df.withColumn("close_so_far", F.col("price_deal"))
-    group = Window.partitionBy("symbol", "bucket")
-    return df.withColumn("close", F.max(order_key()).over(group)["p"])
+    return _attach(df, "close", F.max(order_key()))
