@@ -68,15 +68,26 @@ def golden_file_check(lines: DataFrame, expected: str = "expected", actual: str
     """Per run and file name: ``same``, ``differ``, ``missing`` or ``extra``.
 
     Lines are compared by position in line_no order after removing white
-    space; a blank line is still a line.  The lines are hash-partitioned once
-    by (run_id, file_name); positions, the per-position comparison and the
-    per-file verdict then all run on that partitioning without more shuffles.
+    space; a blank line is still a line.  A file whose line numbers run
+    1..n without gaps (checked by a small per-file aggregate) uses them as
+    positions directly; only other files are ranked by a window.  The
+    comparison itself is two aggregates with map-side partial steps, per
+    position and then per file, so a large file is never gathered in one
+    task unless its numbering has gaps.
     """
-    n = normalised(lines).filter(F.col("set_name").isin(expected, actual)).repartition("run_id", "file_name")
-    pos = F.row_number().over(Window.partitionBy("run_id", "file_name", "set_name").orderBy("line_no"))
+    keys = ["run_id", "set_name", "file_name"]
+    n = normalised(lines).filter(F.col("set_name").isin(expected, actual))
+    shape = n.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"),
+                                 F.max("line_no").alias("_hi"))
+    gapless = (shape.filter((F.col("_lo") == 1) & (F.col("_hi") == F.col("_n")))
+               .select(*keys, F.lit(True).alias("_gapless")))
+    marked = n.join(gapless, keys, "left")
+    direct = marked.filter(F.col("_gapless").isNotNull()).withColumn("_pos", F.col("line_no").cast("bigint"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("line_no")).cast("bigint")
+    ranked = marked.filter(F.col("_gapless").isNull()).withColumn("_pos", rank)
     is_e = F.col("set_name") == expected
     per_pos = (
-        n.withColumn("_pos", pos)
+        direct.unionByName(ranked)
         .groupBy("run_id", "file_name", "_pos")
         .agg(
             F.max(F.when(is_e, F.col("norm"))).alias("_e"),

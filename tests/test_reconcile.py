@@ -27,6 +27,10 @@ ROWS = [
     (4, "actual", "A.csv", 1, "A,2,1.0,1.0,1.0,1.0"),
     (4, "actual", "A.csv", 2, "A,1,1.0,1.0,1.0,1.0"),
     (4, "actual", "A.csv", 3, "nocomma"),
+    (5, "expected", "G.csv", 1, "G,1,1.0,1.0,1.0,1.0"),
+    (5, "expected", "G.csv", 2, "G,2,1.0,1.0,1.0,1.0"),
+    (5, "actual", "G.csv", 10, "G,1,1.0,1.0,1.0,1.0"),
+    (5, "actual", "G.csv", 30, "G,2,1.0,1.0,1.0,1.0"),
 ]
 
 
@@ -48,9 +52,10 @@ def test_golden_files_and_runs(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     files = sorted(tuple(r) for r in golden_file_check(df).collect())
     assert files == [(1, "A.csv", "differ"), (1, "B.csv", "missing"), (1, "C.csv", "extra"),
-                     (2, "A.csv", "same"), (3, "A.csv", "missing"), (4, "A.csv", "differ")]
+                     (2, "A.csv", "same"), (3, "A.csv", "missing"), (4, "A.csv", "differ"),
+                     (5, "G.csv", "same")]
     runs = sorted(tuple(r) for r in golden_run_verdict(df).collect())
-    assert runs == [(1, 3, 0, False), (2, 1, 1, True), (3, 1, 0, False), (4, 1, 0, False)]
+    assert runs == [(1, 3, 0, False), (2, 1, 1, True), (3, 1, 0, False), (4, 1, 0, False), (5, 1, 1, True)]
 
 
 def test_parse_lines(spark):
