@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import mixing, quality, url_rules
+from candlewick.llm import archive, extraction, mixing, packing, quality, tokens, toxicity, url_rules
+
+from candlewick.plans.storage import new_folder
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -31,3 +35,51 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix of sources weighed 1, 2, 3 in turn takes."""
     taken = mixing.with_copies(_table(spark, tables, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document's token pieces lie in sequences of at most 1024 tokens."""
+    pieces = tokens.pieces(_table(spark, tables, "documents"), tokenizer_file())
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digests.checkpoint())
+
+
+def held_out(key: str = "doc_id"):
+    """Rows whose labels are never learnt from."""
+    return F.crc32(F.col(key).cast("string")) % 4 == 2
+
+
+def toxicity_index(docs: DataFrame, labels: DataFrame) -> toxicity.Index:
+    """Learn from the labelled documents that are not held out."""
+    known = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.fit(docs, docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+#: Documents from this score on count as toxic.
+TOXIC = 0.3
+
+
+def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, from labels of documents that are not held out."""
+    docs = _table(spark, tables, "documents")
+    scored = toxicity.score(docs.select("doc_id", "text"), toxicity_index(docs, _table(spark, tables, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages as web archives, then read every capture back through the index."""
+    pages, folder = _table(spark, tables, "pages"), new_folder(spark, "archive")
+    archive.write_archive(pages, folder)
+    found = archive.read_captures(spark, folder, pages.select(url_rules.host(F.col("url")).alias("host")), payload=False)
+    return found.select(F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"), "url")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    found = extraction.extract_text(_table(spark, tables, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
