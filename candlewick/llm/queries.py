@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import archive, extraction, mixing, packing, quality, tokens, toxicity, url_rules
+from candlewick.llm import archive, extraction, mixing, near_documents, near_vectors, packing, quality, tokens, toxicity, url_rules
 
 from candlewick.plans.storage import new_folder
 
@@ -83,3 +83,13 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     found = extraction.extract_text(_table(spark, tables, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings."""
+    return near_vectors.link(_table(spark, tables, "embeddings"))
+
+
+def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate groups of all documents."""
+    return near_documents.link(_table(spark, tables, "documents"))
