@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import archive, extraction, mixing, near_documents, near_vectors, packing, quality, tokens, toxicity, url_rules
+from candlewick.llm import archive, extraction, mixing, near_documents, near_vectors, packing, passages, quality, tokens, toxicity, url_rules
 
 from candlewick.plans.storage import new_folder
 
@@ -42,13 +42,18 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Where every document's token pieces lie in sequences of at most 1024 tokens."""
-    pieces = tokens.pieces(_table(spark, tables, "documents"), tokenizer_file())
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Token pieces of all documents with a checksum of their ids, and where they lie in their sequences."""
+    pieces = tokens.pieces(docs, tokenizer_file())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests.checkpoint())
 
 
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document's token pieces lie in sequences of at most 1024 tokens."""
+    return pack_documents(_table(spark, tables, "documents"))
+
+
 def held_out(key: str = "doc_id"):
     """Rows whose labels are never learnt from."""
     return F.crc32(F.col(key).cast("string")) % 4 == 2
@@ -93,3 +98,10 @@ def linked_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_documents.link(_table(spark, tables, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What the removal of passages of 20 words or more that occur earlier leaves of every document."""
+    left = passages.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
+    spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))

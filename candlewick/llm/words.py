@@ -31,7 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
+_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _FOLDED = _BYTE.copy()
 _FOLDED[65:91] = _BYTE[97:123]
@@ -48,15 +48,17 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[: n + 1]
 
 
-def _sums(values: np.ndarray, base: int) -> np.ndarray:
+def sums(values: np.ndarray, base: int) -> np.ndarray:
+    """Prefix sums from which ``between`` takes the hash of any span of values."""
     out = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power(base, len(values))[:-1], out=out[1:])
     return out
 
 
-def _between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def between(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """Hashes of the spans from starts up to ends, wherever they stand."""
     inverse = pow(base, -1, 1 << 64)
-    return mix((sums[ends] - sums[starts]) * _power(inverse, len(sums))[starts])
+    return mix((prefix[ends] - prefix[starts]) * _power(inverse, len(prefix))[starts])
 
 
 class Block(NamedTuple):
@@ -109,24 +111,24 @@ def words(block: Block, fold_case: bool = False) -> Words:
     begins[offsets[:-1][filled]] = inside[offsets[:-1][filled]]
     stops[offsets[1:][filled] - 1] = inside[offsets[1:][filled] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    codes = _between(_sums((_FOLDED if fold_case else _BYTE)[data], _BASE), starts, ends, _BASE)
+    codes = between(sums((_FOLDED if fold_case else _BYTE)[data], _BASE), starts, ends, _BASE)
     return Words(starts, ends, np.searchsorted(starts, offsets), codes)
 
 
 def spans(block: Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of byte spans, such as lines."""
-    return _between(_sums(_BYTE[block.data], _BASE), starts, ends, _BASE)
+    return between(sums(_BYTE[block.data], _BASE), starts, ends, _BASE)
 
 
 def windows(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of each run of n consecutive words inside one text."""
     owner = w.owners()
     first = np.flatnonzero(owner[: max(0, len(owner) - n + 1)] == owner[n - 1 :]) if len(owner) >= n else np.zeros(0, np.int64)
-    return first, _between(_sums(w.codes, _WORD_BASE), first, first + n, _WORD_BASE)
+    return first, between(sums(w.codes, WORD_BASE), first, first + n, WORD_BASE)
 
 
 def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of flags between consecutive offsets."""
-    sums = np.zeros(len(flags) + 1, np.int64)
-    np.cumsum(flags, out=sums[1:])
-    return np.diff(sums[offsets])
+    total = np.zeros(len(flags) + 1, np.int64)
+    np.cumsum(flags, out=total[1:])
+    return np.diff(total[offsets])
