@@ -7,41 +7,65 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 #: The tokenizer never merges across these parts, so each has the same ids alone as in its text.
 _PART = re.compile(r" ?\S+|\s+(?!\S)|\s")
+#: How byte-level BPE splits a part further before it merges.
+_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Separators that only Python counts as white space; texts holding one are encoded in one go.
 _ODD = re.compile("[\x1c-\x1f]")
-#: Parts remembered by each worker.
-REMEMBERED = 400_000
+#: Parts, and tokens within them, remembered by each worker.
+REMEMBERED = 600_000
 
-_encoders: dict[str, "Encoder"] = {}
+
+def _byte_names() -> dict[int, str]:
+    """The visible character by which byte-level BPE names each byte: printable Latin-1 itself, the rest from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(others)) for b in range(256)}
+
+
+class _Tokens(dict):
+    """Ids, as little-endian 32-bit numbers, of what no merge crosses."""
+
+    def __init__(self, model):
+        super().__init__()
+        self.model, self.names = model, _byte_names()
+
+    def __missing__(self, token: str) -> bytes:
+        named = token.encode().decode("latin-1").translate(self.names)
+        ids = self[token] = np.array([t.id for t in self.model.tokenize(named)], "<u4").tobytes()
+        return ids
 
 
 class Encoder(dict):
-    """Maps a part of a text to its ids as little-endian 32-bit numbers, remembering what it has seen."""
+    """Maps a part of a text to its ids, remembering what it has seen."""
 
     def __init__(self, file: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokens = _Tokens(self.tokenizer.model)
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(part) < 64:
-            self[part] = ids
+        ids = self[part] = b"".join(map(self.tokens.__getitem__, _TOKEN.findall(part)))
         return ids
 
     def text(self, text: str) -> bytes:
         if any(s in text for s in self.special) or _ODD.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) > REMEMBERED:
-            self.clear()
+        for seen in (self, self.tokens):
+            if len(seen) > REMEMBERED:
+                seen.clear()
         return b"".join(map(self.__getitem__, _PART.findall(text)))
 
 
+_encoders: dict[str, Encoder] = {}
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], text: str, file: str, end: int, most: int) -> Iterator[pa.RecordBatch]:
     encoder = _encoders.get(file) or _encoders.setdefault(file, Encoder(file))
     stop = np.array([end], "<u4").tobytes()
