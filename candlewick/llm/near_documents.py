@@ -4,7 +4,7 @@ A document is the set of its word shingles.  One hash function orders all
 shingles, and a sketch retains the k smallest of a set.  Inverted lists of the
 retained values show which documents overlap; the bottom k of two sketches'
 union estimate how much, and pairs that may be near are confirmed on their
-whole sets.
+whole sets.  Documents that share enough in small sketches get larger ones.
 
 Two near documents share many retained values, so each needs lists only for
 its rarest ones: lists that most of the corpus would enter stay short.  In each
@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 from candlewick.llm import words as W
 from candlewick.llm.components import components
 
-#: Words in a shingle, and hashes retained.
-SHINGLE, RETAINED = 5, 64
-#: Of 64 retained values, documents at the least similarity of 0.75 share 48 on average, and fewer than 28 once in 10**7 pairs.
-SHARED = 28
-#: Estimates this far below the least similarity are refused; for documents at it, once in 10**7.
-SLACK = 0.3
+#: Words in a shingle.
+SHINGLE = 5
+#: Hashes retained by the sketches of all documents, and how many of them two near documents share at least.  At the
+#: least similarity of 0.75 they share 36 on average, and fewer than 20 once in 10**7 pairs.
+RETAINED, SHARED = 48, 20
+#: The same for the documents that the first sketches leave open.
+FINE_RETAINED, FINE_SHARED = 512, 333
+#: 64-bit numbers in a document's bitmap, in which each shingle sets one bit.
+BITMAP = 16
 
 
 def shingle_sets(block: W.Block) -> list[np.ndarray]:
@@ -50,35 +53,60 @@ def shingle_sets(block: W.Block) -> list[np.ndarray]:
     return sets
 
 
-def _lists(sets: list[np.ndarray]) -> pa.Array:
+def _arrays(sets: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets or [np.zeros(0, np.uint64)]).view(np.int64)))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bitmap(values: np.ndarray) -> np.ndarray:
+    out = np.zeros(BITMAP, np.uint64)
+    np.bitwise_or.at(out, (values >> np.uint64(6)) % np.uint64(BITMAP), np.uint64(1) << (values & np.uint64(63)))
+    return out
+
+
+def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in W.blocks(batch["text"]):
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(block.first, block.texts()), _arrays([_bitmap(s) for s in shingle_sets(block)])], names=["id", "bits"])
+
+
+def _sketches(batches: Iterator[pa.RecordBatch], retained: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in W.blocks(batch["text"]):
             sets = shingle_sets(block)
             marks = [[int(f(s)) if len(s) else 0 for s in sets] for f in (lambda s: np.sum(s).view(np.int64), lambda s: np.bitwise_xor.reduce(W.mix(s)).view(np.int64))]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].slice(block.first, block.texts()), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(m, pa.int64()) for m in marks), _lists([s[:RETAINED] for s in sets])],
+                [batch["id"].slice(block.first, block.texts()), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(m, pa.int64()) for m in marks), _arrays([s[:retained] for s in sets])],
                 names=["id", "n", "sum", "xor", "sketch"],
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _kept(batch: pa.RecordBatch, held: list[bool]) -> pa.RecordBatch:
+    return batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
+
+
+def _likely(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Keep pairs whose sketches allow a similarity of ``least``."""
     for batch in batches:
-        for block in W.blocks(batch["text"]):
-            yield pa.RecordBatch.from_arrays([batch["id"].slice(block.first, block.texts()), _lists(shingle_sets(block))], names=["id", "values"])
+        (a, cuts_a), (b, cuts_b) = ((batch[c].values.to_numpy().view(np.uint64), batch[c].offsets.to_numpy()) for c in ("of_a", "of_b"))
+        yield _kept(batch, [_may_be_near(a[cuts_a[i] : cuts_a[i + 1]], b[cuts_b[i] : cuts_b[i + 1]], least) for i in range(batch.num_rows)])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch], near) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs for which near(values of a, values of b) holds."""
+def _near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keep pairs whose whole texts are near; pairs that follow each other often share a text."""
     for batch in batches:
-        sides = [(batch[c].values.to_numpy().view(np.uint64), batch[c].offsets.to_numpy()) for c in ("values_a", "values_b")]
-        (a, cuts_a), (b, cuts_b) = sides
-        held = [near(a[cuts_a[i] : cuts_a[i + 1]], b[cuts_b[i] : cuts_b[i + 1]]) for i in range(batch.num_rows)]
-        yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            sets, which = {}, []
+            for c in ("of_a", "of_b"):
+                texts = part[c].dictionary_encode()
+                sets[c] = [s for block in W.blocks(texts.dictionary) for s in shingle_sets(block)]
+                which.append([sets[c][i] for i in texts.indices.to_pylist()])
+            held = []
+            for a, b in zip(*which, strict=True):
+                common = _common(a, b)
+                held.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield _kept(part, held)
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -87,36 +115,46 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
-def _may_be_near(least: float):
-    def near(a: np.ndarray, b: np.ndarray) -> bool:
-        union = np.union1d(a, b)
-        if len(a) == RETAINED or len(b) == RETAINED:
-            union = union[:RETAINED]
-        top = union[-1]
-        return _common(a[a <= top], b[b <= top]) >= (least - SLACK) * len(union)
+def _may_be_near(a: np.ndarray, b: np.ndarray, least: float) -> bool:
+    union = np.union1d(a, b)
+    if len(a) < FINE_RETAINED and len(b) < FINE_RETAINED:  # whole sets
+        return _common(a, b) >= least * len(union)
+    union = union[:FINE_RETAINED]
+    return _common(a[a <= union[-1]], b[b <= union[-1]]) >= FINE_SHARED
 
-    return near
 
+def _inverted(sketches: DataFrame, retained: int, shared: int, percent: int) -> DataFrame:
+    """Entries (id, n, spread, value, short) of the inverted lists in which any two near documents meet.
 
-def _are_near(percent: int):
-    def near(a: np.ndarray, b: np.ndarray) -> bool:
-        common = _common(a, b)
-        return 100 * common >= percent * (len(a) + len(b) - common)
-
-    return near
+    Values are ordered by how many sketches retain them.  Of two documents that
+    share at least ``shared`` values, one such value comes before the last
+    ``shared`` - 1 of either.  The smaller of two near sets lies almost whole in the
+    larger one, so the smaller one needs only the entries marked short.  spread grows with how common a document's values are.
+    """
+    entries = sketches.select("id", F.explode("sketch").alias("value"))
+    lengths = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
+    # Values in no other sketch come first in this order; they need no lists but count.
+    common = entries.join(lengths, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("values"))
+    small = F.col("n") * 100 <= percent * retained  # sketches of it and of all near it are whole sets
+    needed = F.when(small, F.ceil(F.col("n") * percent / 100)).otherwise(shared).cast("int")
+    within = F.when(small, F.ceil(F.col("n") * (2 * percent) / (100 + percent))).otherwise(shared).cast("int")
+    spread = F.struct(F.size("values") / F.least("n", F.lit(retained)), F.aggregate("values", F.lit(0).cast("long"), lambda s, v: s + v["length"]), -F.col("id"))
+    return (
+        common.join(sketches.select("id", "n"), "id")
+        .withColumn("lists", F.size("values") - needed + 1).where("lists > 0")
+        .select("id", "n", spread.alias("spread"), (F.size("values") - within + 1).alias("shorts"), F.posexplode(F.slice("values", F.lit(1), F.col("lists"))).alias("place", "v"))
+        .select("id", "n", "spread", F.col("v.value").alias("value"), (F.col("place") < F.col("shorts")).alias("short"))
+    )
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs (a, b), those whose whole shingle sets are near."""
+def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs (a, b), those whose whole shingle sets are near; sketches and texts have id and value."""
 
-    def with_values(p: DataFrame, values: DataFrame) -> DataFrame:
-        sides = [values.select(F.col("id").alias(s), F.col("values").alias(f"values_{s}")) for s in "ab"]
-        return p.join(sides[0], "a").join(sides[1], "b").select("a", "b", "values_a", "values_b")
+    def with_both(p: DataFrame, of: DataFrame) -> DataFrame:
+        return p.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b").select("a", "b", "of_a", "of_b")
 
-    likely = with_values(pairs, sketches.select("id", F.col("sketch").alias("values"))).mapInArrow(lambda b: _pairs(b, _may_be_near(percent / 100)), "a long, b long").checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.join(wanted, "id").mapInArrow(_sets, "id long, values array<long>").checkpoint()
-    return with_values(likely, sets).mapInArrow(lambda b: _pairs(b, _are_near(percent)), "a long, b long").checkpoint()
+    likely = with_both(pairs, sketches).mapInArrow(lambda b: _likely(b, percent / 100), "a long, b long").checkpoint()
+    return with_both(likely, texts).mapInArrow(lambda b: _near(b, percent), "a long, b long").checkpoint()
 
 
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -130,40 +168,38 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int
     Further columns are ignored.
     """
     rows = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    sketched = rows.mapInArrow(_sketches, "id long, n long, sum long, xor long, sketch array<long>").checkpoint()
+    marked = "id long, n long, sum long, xor long, sketch array<long>"
+    sketched = rows.mapInArrow(lambda b: _sketches(b, RETAINED), marked)
     whole = ["n", "sum", "xor"]
-    equal = sketched.where("n > 0 and id is not null").groupBy(*whole).agg(F.min("id").alias("first")).checkpoint()
-    distinct = sketched.join(equal.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]).select("id", "n", "sketch")
-
-    entries = distinct.select("id", "n", F.explode("sketch").alias("value"))
-    lists = entries.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    # Values in no other sketch come first in the order of rarity; they need no lists but count.
-    shared = entries.join(lists, "value").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("values"))
-    small = F.col("n") * 100 <= percent * RETAINED  # whole sets in both sketches
-    needed = F.when(small, F.ceil(F.col("n") * percent / 100)).otherwise(SHARED).cast("int")
-    spread = F.struct(F.size("values") / F.least("n", F.lit(RETAINED)), F.aggregate("values", F.lit(0).cast("long"), lambda s, v: s + v["length"]), -F.col("id"))
-    listed = (
-        shared.withColumn("lists", F.size("values") - needed + 1).where("lists > 0")
-        .select("id", "n", spread.alias("spread"), F.explode(F.slice("values", F.lit(1), F.col("lists"))).alias("v"))
-        .select("id", "n", "spread", F.col("v.value").alias("value"))
-        .checkpoint()
-    )
+    distinct = sketched.where("n > 0 and id is not null").groupBy(*whole).agg(F.min(F.struct("id", "sketch")).alias("first")).select(*whole, "first.*").checkpoint()
+
+    # Few documents share enough with any other; their texts are fetched once, for finer sketches and for the whole sets.
+    candidates = _inverted(distinct, RETAINED, SHARED, percent).select("id").distinct()
+    texts = rows.join(candidates, "id").dropDuplicates(["id"]).select("id", "text").checkpoint()
+    fine = texts.mapInArrow(lambda b: _sketches(b, FINE_RETAINED), marked).select("id", "n", "sketch").checkpoint()
+    listed = _inverted(fine, FINE_RETAINED, FINE_SHARED, percent).checkpoint()
+    sketches = fine.select("id", "sketch")
     sizes = lambda a, b: (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
     hubs = listed.groupBy("value").agg(F.max_by(F.struct("id", "n"), "spread").alias("hub"))
     to_hubs = listed.join(hubs, "value").where((F.col("id") != F.col("hub.id")) & sizes("n", "hub.n")).select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-    near_hubs = _confirmed(to_hubs, distinct, rows, percent)
+    near_hubs = _confirmed(to_hubs, sketches, texts, percent)
     grouped = components(near_hubs)
 
     # What remains: documents of one list that are in different components.
-    placed = listed.join(grouped, listed["id"] == grouped["node"], "left").select("value", "id", "n", F.coalesce("component", "id").alias("group"))
+    placed = listed.join(grouped, listed["id"] == grouped["node"], "left").select("value", "short", "id", "n", F.coalesce("component", "id").alias("group"))
     mixed = placed.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("value")
-    open_lists = placed.join(mixed, "value")
-    x, y = open_lists.select("value", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "group")]), open_lists.select("value", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "group")])
-    across = x.join(y, "value").where((F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b")) & sizes("n_a", "n_b"))
-    rest = across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct().join(to_hubs, ["a", "b"], "left_anti")
-    joined = components(near_hubs.union(_confirmed(rest, distinct, rows, percent)))
-
-    groups = equal.join(joined, equal["first"] == joined["node"], "left").select(*whole, F.coalesce("component", "first").alias("component"))
+    bits = texts.mapInArrow(_bitmaps, "id long, bits array<long>")
+    rest = placed.join(mixed, "value").join(bits, "id").select("value", "short", "id", "n", "group", *[F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
+    smaller, larger = rest.where("short").alias("s"), rest.alias("l")
+    order = F.struct("s.n", "s.id") < F.struct("l.n", "l.id")
+    # Each bit that only the smaller set has proves a shingle that the larger one lacks; near sets lack few.
+    lacking = sum((F.bit_count(F.col(f"s.bits{i}").bitwiseAND(F.bitwise_not(F.col(f"l.bits{i}")))) for i in range(BITMAP)), F.lit(0))
+    allowed = F.col("s.n") * 100 - F.col("l.n") * percent
+    across = smaller.join(larger, F.col("s.value") == F.col("l.value")).where(order & (F.col("s.group") != F.col("l.group")) & sizes("s.n", "l.n") & (lacking * (100 + percent) <= allowed))
+    rest = across.select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")).distinct().join(to_hubs, ["a", "b"], "left_anti")
+    joined = components(near_hubs.union(_confirmed(rest, sketches, texts, percent)))
+
+    groups = distinct.select(*whole, "id").join(joined, F.col("id") == F.col("node"), "left").select(*whole, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     found = sketched.drop("sketch").join(groups, whole, "left")
     return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
