@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyyMMddHHmmssSSS: 17 ASCII digits, minute and second tens digit 0-5.
-MOMENT_17_RE = r"^[0-9]{10}[0-5][0-9][0-5][0-9][0-9]{3}$"
-MOMENT_17_GROUPS_RE = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{3})$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
-DECIMAL4_RE = r"^[+-]?[0-9]+(\.[0-9]{1,4})?$"
-DECIMAL1_RE = r"^-?[0-9]+(\.[0-9])?$"
+MOMENT_17_RE = r"^[0-9]{10}[0-5][0-9][0-5][0-9][0-9]{3}\z"
+MOMENT_17_GROUPS_RE = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{3})\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
+DECIMAL4_RE = r"^[+-]?[0-9]+(\.[0-9]{1,4})?\z"
+DECIMAL1_RE = r"^-?[0-9]+(\.[0-9])?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -61,7 +61,7 @@ def candle_start(moment: Column | str, width_ms: int | Column) -> Column:
 
 def ntz_literal(day: _dt.date) -> Column:
     """A zoneless midnight literal; constant-folded so it reaches the scan."""
-    return F.lit(day.strftime("%Y-%m-%d 00:00:00")).cast("timestamp_ntz")
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def in_date_range(moment: Column | str, date_from: _dt.date, date_to: _dt.date) -> Column:

@@ -8,8 +8,7 @@ union of whole fine buckets (all buckets count from midnight).  The coarse
 candles are merges of fine states, which carry their open and close order
 keys, so the result equals running every configuration alone.
 
-Only the fine states, far fewer than trades, meet the configuration table,
-and that join broadcasts the configurations only after their count is checked.
+Only the fine states, far fewer than trades, meet the configuration table.
 """
 
 from __future__ import annotations
@@ -17,17 +16,12 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.timeops import candle_start, minute_of_day, ntz_literal
+from candlewick.functions.timeops import MS_PER_DAY, candle_start, minute_of_day, ntz_literal
 from candlewick.operators.candles import finish_candles, merge_candle_aggs, partial_candle_aggs
 
-# Largest configuration table joined by broadcast in one piece; beyond it the
-# table is processed in pieces of this size, each broadcast on its own.
-MAX_BROADCAST_SPECS = 10_000
-
-
 def fine_width(widths: list[int]) -> int:
     """Greatest width dividing one minute and every requested width."""
     return reduce(math.gcd, [int(w) for w in widths], 60_000)
@@ -43,43 +37,6 @@ def fine_width_col(width_ms) -> "F.Column":
     return F.coalesce(*[F.when(w % d == 0, F.lit(d)) for d in _MINUTE_DIVISORS])
 
 
-def fine_states(trades: DataFrame, width_ms: int) -> DataFrame:
-    """Candle states of all trades with a moment at the fine width."""
-    return (
-        trades.select("symbol", "moment", "id_deal", "price_deal")
-        .filter(F.col("moment").isNotNull())
-        .withColumn("bucket", candle_start(F.col("moment"), width_ms))
-        .groupBy("symbol", "bucket")
-        .agg(*partial_candle_aggs())
-        .withColumnRenamed("bucket", "moment")
-    )
-
-
-def _roll_up(states: DataFrame, specs: DataFrame, key: str) -> DataFrame:
-    """Join fine states with resolved specs and merge them into candles."""
-    m = F.col("moment")
-    mod = minute_of_day(m)
-    joined = states.join(
-        F.broadcast(specs),
-        (m >= F.col("date_from").cast("timestamp_ntz")) & (m < F.col("date_to").cast("timestamp_ntz"))
-        & (mod >= F.col("minute_from")) & (mod < F.col("minute_to")),
-        "inner",
-    )
-    coarse = joined.withColumn("moment", candle_start(m, F.col("width_ms")))
-    merged = coarse.groupBy(key, "symbol", "moment").agg(*merge_candle_aggs())
-    return finish_candles(merged, [key, "symbol", "moment"])
-
-
-def _bounded(trades: DataFrame, lo, hi, mlo: int, mhi: int) -> DataFrame:
-    """Trades inside the union of some specs' dates and sessions.
-
-    The date bounds are literals, so they reach the scan as pushed filters.
-    """
-    m = F.col("moment")
-    mod = minute_of_day(m)
-    return trades.filter((m >= ntz_literal(lo)) & (m < ntz_literal(hi)) & (mod >= mlo) & (mod < mhi))
-
-
 def candles_for_specs(trades: DataFrame, specs: DataFrame, key: str = "spec_id") -> DataFrame:
     """Candles of every row of ``specs``, tagged with its ``key``.
 
@@ -87,42 +44,41 @@ def candles_for_specs(trades: DataFrame, specs: DataFrame, key: str = "spec_id")
     ``date_from`` and ``date_to`` (dates, the end exclusive) and
     ``minute_from`` and ``minute_to`` (session minutes, the end exclusive).
 
-    Specs are grouped by fine width (the greatest divisor of one minute that
-    divides their width); each group reads only the trades inside its specs'
-    combined dates and session, so a one-millisecond spec over five minutes
-    does not force millisecond states over the whole day for every spec.
-    Only per-group summaries (at most one row per divisor of a minute) reach
-    the Spark driver; the spec rows themselves are joined by broadcast, in
-    pieces of bounded size.
+    The trades are scanned once.  Each is tagged with the fine widths (greatest
+    divisor of one minute that divides a width) of the specs whose combined
+    dates and session it lies in, so a one-millisecond spec over five minutes
+    does not force millisecond states over the whole day for every spec.  Fine
+    states then join the specs of their fine width.  Only one summary per fine
+    width reaches the Spark driver.
     """
-    specs = (specs.select(key, "width_ms", "date_from", "date_to", "minute_from", "minute_to")
+    # From a day on every width gives one bucket per day.
+    specs = (specs.select(key, F.least("width_ms", F.lit(MS_PER_DAY)).alias("width_ms"), "date_from", "date_to",
+                          "minute_from", "minute_to")
+             .filter((F.col("date_from") < F.col("date_to")) & (F.col("minute_from") < F.col("minute_to")))
              .withColumn("_fine", fine_width_col("width_ms")))
     groups = specs.groupBy("_fine").agg(
-        F.count(F.lit(1)).alias("n"),
         F.min("date_from").alias("lo"), F.max("date_to").alias("hi"),
         F.min("minute_from").alias("mlo"), F.max("minute_to").alias("mhi"),
     ).collect()
-    out_cols = [key, "symbol", "moment", "open", "high", "low", "close"]
-    parts = []
-    for g in groups:
-        if g["lo"] >= g["hi"] or g["mlo"] >= g["mhi"]:
-            continue
-        states = fine_states(_bounded(trades, g["lo"], g["hi"], g["mlo"], g["mhi"]), int(g["_fine"]))
-        group_specs = specs.filter(F.col("_fine") == g["_fine"]).drop("_fine")
-        n_pieces = max(1, math.ceil(g["n"] / MAX_BROADCAST_SPECS))
-        if n_pieces == 1:
-            parts.append(_roll_up(states, group_specs, key))
-            continue
-        ranked = group_specs.withColumn("_piece", F.ntile(n_pieces).over(Window.orderBy(key)))
-        parts += [_roll_up(states, ranked.filter(F.col("_piece") == i).drop("_piece"), key)
-                  for i in range(1, n_pieces + 1)]
-    if not parts:
-        spark = trades.sparkSession
-        return spark.createDataFrame([], specs.select(key).schema).select(
-            key, *[F.lit(None).cast(t).alias(c) for c, t in
-                   [("symbol", "string"), ("moment", "timestamp_ntz"), ("open", "decimal(15,4)"),
-                    ("high", "decimal(15,4)"), ("low", "decimal(15,4)"), ("close", "decimal(15,4)")]])
-    return reduce(DataFrame.unionByName, [p.select(*out_cols) for p in parts])
+    m = F.col("moment")
+    minute = minute_of_day(m)
+    tags = [F.when((m >= ntz_literal(g["lo"])) & (m < ntz_literal(g["hi"])) & (minute >= g["mlo"]) & (minute < g["mhi"]),
+                   F.lit(g["_fine"])) for g in groups] or [F.lit(None).cast("int")]
+    span = ((m >= ntz_literal(min(g["lo"] for g in groups))) & (m < ntz_literal(max(g["hi"] for g in groups)))
+            if groups else F.lit(False))
+    states = (
+        trades.select("symbol", "moment", "id_deal", "price_deal").filter(span)
+        .withColumn("_fine", F.explode(F.array_compact(F.array(*tags))))
+        .withColumn("bucket", candle_start(m, F.col("_fine")))
+        .groupBy("_fine", "symbol", "bucket").agg(*partial_candle_aggs())
+        .withColumnRenamed("bucket", "moment")
+    )
+    joined = states.join(specs, "_fine").filter(
+        (m >= F.col("date_from").cast("timestamp_ntz")) & (m < F.col("date_to").cast("timestamp_ntz"))
+        & (minute >= F.col("minute_from")) & (minute < F.col("minute_to")))
+    coarse = joined.withColumn("moment", candle_start(m, F.col("width_ms")))
+    merged = coarse.groupBy(key, "symbol", "moment").agg(*merge_candle_aggs())
+    return finish_candles(merged, [key, "symbol", "moment"]).select(key, "symbol", "moment", "open", "high", "low", "close")
 
 
 def multi_width_candles(trades: DataFrame, widths: list[int], date_from, date_to,

@@ -54,25 +54,34 @@ def commit_run(spark: SparkSession, lines: DataFrame, store: str, run_key: str,
 
 def update_candles(spark: SparkSession, lines: DataFrame, store: str, run_key: str,
                    spec: CandleSpec, files: list[str] | None = None) -> bool:
-    """One run: stage and commit the run's delta unless it is already committed.
+    """Merge the files among ``files`` (default: all of ``lines``) that no finished run has consumed.
 
-    Returns False when the run had already finished (nothing is written).
+    Returns False when there are none (nothing is written).  New files under
+    the key of a finished run are kept as a further part of that run.
     """
-    if is_committed(spark, store, run_key):
+    names = files if files is not None else [r[0] for r in lines.select("file_name").distinct().collect()]
+    if _path_exists(spark, f"{store}/runs"):
+        known = consumed_files(spark, store).filter(F.col("file_name").isin(names)).select("file_name").distinct().collect()
+        names = sorted(set(names) - {r[0] for r in known})
+    if not names:
         return False
-    stage_delta(spark, lines, store, run_key, spec)
-    commit_run(spark, lines, store, run_key, files)
+    part, n = run_key, 1
+    while is_committed(spark, store, part):
+        part, n = f"{run_key}-{n}", n + 1
+    fresh = lines.filter(F.col("file_name").isin(names))
+    stage_delta(spark, fresh, store, part, spec)
+    commit_run(spark, fresh, store, part, names)
     return True
 
 
 def consumed_files(spark: SparkSession, store: str) -> DataFrame:
     """``(run, file_name)`` of every committed run."""
-    return spark.read.parquet(f"{store}/runs")
+    return spark.read.schema("file_name string, run string").parquet(f"{store}/runs")
 
 
 def current_candles(spark: SparkSession, store: str) -> DataFrame:
     """The candle table: states of committed runs merged per (symbol, moment)."""
-    deltas = spark.read.parquet(f"{store}/deltas")
+    deltas = spark.read.parquet(f"{store}/deltas").withColumn("run", F.col("run").cast("string"))
     committed = consumed_files(spark, store).select("run").distinct()
     merged = (deltas.join(F.broadcast(committed), "run", "left_semi")
               .groupBy("symbol", "moment").agg(*merge_candle_aggs()))

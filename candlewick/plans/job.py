@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.functions.spec import CandleSpec
 from candlewick.operators.candles import candles
 from candlewick.sources.sinks import format_candles, write_candle_files
-from candlewick.plans.storage import new_folder
+from candlewick.plans.storage import new_folder, qualified, remove_own_folder
 from candlewick.sources.trade_lines import ingest_trades, materialize, read_text_lines
 
 
-def _check_not_inside(input_path: str | None, out_dir: str) -> None:
+def _check_not_inside(spark: SparkSession, input_path: str | None, out_dir: str) -> None:
     if input_path is None:
         return
-    a, b = input_path.rstrip("/") + "/", out_dir.rstrip("/") + "/"
+    a, b = (qualified(spark, p).rstrip("/") + "/" for p in (input_path, out_dir))
     if a.startswith(b):
         raise ValueError(f"input {input_path} lies inside the output folder {out_dir}; refusing to clean it")
 
@@ -34,7 +34,7 @@ def run(trades: DataFrame, out_dir: str, spec: CandleSpec = CandleSpec(), sort:
     that contains the input is refused.
     """
     if clean:
-        _check_not_inside(input_path, out_dir)
+        _check_not_inside(trades.sparkSession, input_path, out_dir)
     write_candle_files(format_candles(candles(trades, spec)), out_dir, sort=sort, clean=clean)
 
 
@@ -48,13 +48,18 @@ def run_csv(spark: SparkSession, path: str, out_dir: str, spec: CandleSpec = Can
     """The job over trade CSV files under ``path``.
 
     The files are first loaded into a typed trade table (``trades_table``, or
-    a fresh folder under the shared checkpoint folder), then candles are
-    computed from that table.
+    a fresh folder under the shared checkpoint folder, removed after the run),
+    then candles are computed from that table.
     """
     if clean:
-        _check_not_inside(path, out_dir)
-    typed = materialize(read_trade_csv(spark, path), trades_table or new_folder(spark, "trades"))
-    run(typed, out_dir, spec, sort=sort, clean=clean, input_path=path)
+        _check_not_inside(spark, path, out_dir)
+    own = None if trades_table else new_folder(spark, "trades")
+    try:
+        typed = materialize(read_trade_csv(spark, path), trades_table or own)
+        run(typed, out_dir, spec, sort=sort, clean=clean, input_path=path)
+    finally:
+        if own:
+            remove_own_folder(spark, own)
 
 
 def run_from_config(spark: SparkSession, path: str, config_xml: str, out_dir: str,

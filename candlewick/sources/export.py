@@ -28,15 +28,12 @@ def trade_csv_lines(trades: DataFrame) -> DataFrame:
 def write_trade_csv(trades: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
     """Write trade CSV files, each starting with the trade header line.
 
-    Quoting is switched off, as the format has none; fields are written
-    exactly as ``trade_csv_lines`` renders them.  The CSV writer quotes a
-    field that starts with its comment character, which defaults to ``#``
-    (the header's first field), so the comment character is moved to U+0001,
-    a character trade fields never start with.
+    A finished line is one field named as the header.  The separator and the
+    comment character are U+0001, which trades do not hold, so no comma or
+    leading ``#`` makes the writer quote it.
     """
-    (trade_csv_fields(trades).write.mode(mode)
-     .option("header", True).option("quote", "").option("escape", "")
-     .option("emptyValue", "").option("nullValue", "")
+    (trade_csv_lines(trades).withColumnRenamed("line", TRADE_CSV_HEADER).write.mode(mode)
+     .option("header", True).option("sep", "\u0001").option("quote", "").option("escape", "")
+     .option("comment", "\u0001").option("lineSep", "\n").option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("comment", "\u0001")
      .csv(out_dir))

@@ -1,6 +1,6 @@
 """Candle files: one headerless CSV per trimmed symbol, and reading them back.
 
-Layout: ``<out_dir>/symbol=<trimmed symbol>/part-*.csv``, one file per
+Layout: ``<out_dir>/symbol=<trimmed symbol>/part-*.txt``, one file per
 symbol, written by a single job.  Spark escapes characters that cannot appear
 in a path (``a/b`` becomes ``a%2Fb``), and readers can prune by symbol.
 
@@ -63,7 +63,7 @@ def write_candle_files(formatted: DataFrame, out_dir: str, sort: bool = False, c
 
 def read_candle_lines(spark, out_dir: str) -> DataFrame:
     """Lines of every candle file in ``out_dir`` with their file's symbol."""
-    return (spark.read.schema(f"value string, {KEY} string").text(out_dir)
+    return (spark.read.schema(f"value string, {KEY} string").option("lineSep", "\n").text(out_dir)
             .select(F.col(KEY).alias("file_symbol"), F.col("value").alias("line")))
 
 

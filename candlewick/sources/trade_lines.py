@@ -12,7 +12,7 @@ Every parse is a built-in expression; nothing leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.parsing import (
@@ -110,7 +110,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def file_date(file_name: Column | str) -> Column:
     """The date of the first 8-digit run after ``trades_`` in a file name."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    digits = F.regexp_extract(c, r"trades_[^0-9]*?([0-9]{8})", 1)
+    digits = F.regexp_extract(c, r"trades_.*?([0-9]{8})", 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
@@ -152,7 +152,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
 
 
 def scan_text(spark, path: str, streaming: bool = False,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int = 1000) -> DataFrame:
     """Lines of the text files under ``path`` with their file and split.
 
     Lines are split at ``\\n`` only, so a carriage return stays in the text
@@ -160,8 +160,9 @@ def scan_text(spark, path: str, streaming: bool = False,
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if streaming:
+        # Files count however old they are: deliveries can arrive late and keep their time.
+        reader = reader.option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(path)
     return raw.select(
         F.col("_metadata.file_path").alias("_path"),
@@ -171,28 +172,20 @@ def scan_text(spark, path: str, streaming: bool = False,
     )
 
 
-def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False,
-                 splits: int | None = None) -> DataFrame:
+def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False) -> DataFrame:
     """A lines table ``(file_name, line_no, line)`` from a batch ``scan_text``.
 
-    No file passes through one task whole: Spark splits files as usual.  A
-    line's number is recovered exactly from its split: rows of one split are
-    read in order and their generated ids are consecutive, so the number is
-    the count of lines in the file's earlier splits plus the row's offset in
-    its split.  Only one row per split, tiny next to the lines, is aggregated
-    and joined back: by broadcast when ``splits`` (an upper estimate of the
-    number of splits; None for a bounded micro-batch) is small enough, else
-    by a shuffle join.  ``file_name`` is the path relative to ``root``.
+    No file passes through one task whole: Spark splits files as usual.  The
+    lines are read once and stored with their split and their order in it, in
+    the checkpoint folder, because a second scan may be split differently when
+    executors come or go.  A line's number is the count of lines in the file's
+    earlier splits plus its place in its own.  ``file_name`` is the path
+    relative to ``root``.
     """
-    from pyspark.sql import Window
-
-    raw = scanned.withColumn("_rid", F.monotonically_increasing_id())
+    raw = scanned.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     blocks = raw.groupBy("_path", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    if splits is None or splits <= MAX_BROADCAST_SPLITS:
-        # One row per split: joined locally to the lines, which never move.
-        blocks = F.broadcast(blocks)
     # Compare URI paths only: the scheme may be written file:/ or file:///.
     uri_path = F.regexp_extract(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", 2)
     rel = F.url_decode(F.substring(uri_path, len(_root_uri_path(spark, root)) + 2, 1 << 30))
@@ -204,23 +197,9 @@ def number_lines(spark, scanned: DataFrame, root: str, landed_at: bool = False,
     )
 
 
-# Largest number of file splits whose offsets are broadcast to the line scan
-# (a few bytes per split); beyond it Spark joins them by shuffle instead.
-MAX_BROADCAST_SPLITS = 1_000_000
-
-
-def estimated_splits(spark, path: str) -> int:
-    """Upper estimate of the file splits under ``path``, from one listing call."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    summary = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p)
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("bB"))
-    return summary.getLength() // max(split, 1) + summary.getFileCount() + 1
-
-
 def read_text_lines(spark, path: str, landed_at: bool = False) -> DataFrame:
     """Raw text files under ``path`` as a lines table ``(file_name, line_no, line)``."""
-    return number_lines(spark, scan_text(spark, path), path, landed_at, splits=estimated_splits(spark, path))
+    return number_lines(spark, scan_text(spark, path), path, landed_at)
 
 
 def _root_uri_path(spark, path: str) -> str:
