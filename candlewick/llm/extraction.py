@@ -27,6 +27,9 @@ from candlewick.llm.url_rules import host
 #: A class is valid from this many pages on; a slot with one text on this share of its pages, or this share of links, is template.
 LEAST_PAGES, SAME_TEXT, LINKS = 5, 0.6, 0.6
 
+#: Tasks over which the pages of one host are dealt.
+HOST_TASKS = 32
+
 #: Elements whose text is its own block and which can hold others.
 CONTAINERS = frozenset("html body article main section div nav header footer aside form ul ol table tbody thead tr td th dl details figure blockquote fieldset menu dialog center".split())
 #: Elements that only begin a new block.
@@ -168,6 +171,9 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     kept = [f"`{c}`" for c in pages.columns if c not in (page, "text", "slots")]
     rows = pages.select(*kept, F.col(f"`{page}`").alias("html"), host(F.col(f"`{url}`")).alias("_host"))
     shared = templates(rows.select(F.col("_host").alias("host"), "html")).withColumnRenamed("host", "_host")
-    joined = rows.join(shared, "_host", "left").select(*kept, "html", "slots")
+    # Pages of one host are dealt over several tasks, each with a copy of its template.
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("html"), F.lit(HOST_TASKS)))
+    copies = shared.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_TASKS - 1))).cast("long"))
+    joined = salted.join(copies, ["_host", "_salt"], "left").select(*kept, "html", "slots")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("html", "slots").schema)
     return joined.mapInArrow(_extract, f"{columns}, text string")
