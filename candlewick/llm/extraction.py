@@ -173,7 +173,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     shared = templates(rows.select(F.col("_host").alias("host"), "html")).withColumnRenamed("host", "_host")
     # Pages of one host are dealt over several tasks, each with a copy of its template.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("html"), F.lit(HOST_TASKS)))
-    copies = shared.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_TASKS - 1))).cast("long"))
+    copies = shared.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_TASKS - 1)).cast("array<long>")))
     joined = salted.join(copies, ["_host", "_salt"], "left").select(*kept, "html", "slots")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("html", "slots").schema)
     return joined.mapInArrow(_extract, f"{columns}, text string")
