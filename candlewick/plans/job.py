@@ -8,12 +8,15 @@ invalid.  All three build one lazy plan that ends in a single write.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.functions.spec import CandleSpec
 from candlewick.operators.candles import candles
 from candlewick.sources.sinks import format_candles, write_candle_files
 from candlewick.plans.storage import new_folder, qualified, remove_own_folder
+from candlewick.sources.symbol_files import compare_files, read_symbol_files, write_symbol_files
 from candlewick.sources.trade_lines import ingest_trades, materialize, read_text_lines
 
 
@@ -38,6 +41,21 @@ def run(trades: DataFrame, out_dir: str, spec: CandleSpec = CandleSpec(), sort:
     write_candle_files(format_candles(candles(trades, spec)), out_dir, sort=sort, clean=clean)
 
 
+def run_checked(trades: DataFrame, out_dir: str, golden_dir: str, spec: CandleSpec = CandleSpec()) -> DataFrame:
+    """Write sorted ``<symbol>.csv`` files to ``out_dir`` and compare them with those in ``golden_dir``.
+
+    Returns one row per file in either folder; unless all are the same, the
+    run is reported as failed in the log.
+    """
+    spark = trades.sparkSession
+    write_symbol_files(format_candles(candles(trades, spec)), out_dir, sort=True)
+    report = compare_files(read_symbol_files(spark, golden_dir), read_symbol_files(spark, out_dir)).checkpoint()
+    failed = report.where("verdict != 'same'").count()
+    if failed:
+        logging.getLogger(__name__).error("Run failed: %d files in %s are not as in %s", failed, out_dir, golden_dir)
+    return report
+
+
 def read_trade_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed trades from the trade CSV files under ``path``."""
     return ingest_trades(read_text_lines(spark, path))

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from candlewick.functions import formatting, timeops
 from candlewick.functions.spec import CandleSpec
 from candlewick.functions.timeops import in_date_range, in_session
-from candlewick.operators import checks, multi, rollup, specs, windows
+from candlewick.operators import checks, deliveries, multi, rollup, specs, windows
 from candlewick.operators.candles import as_trades, candles, counted_trades, trade_buckets as _buckets
 from candlewick.plans import job
 from candlewick.plans.storage import new_folder
-from candlewick.sources import candle_lines, export, sinks, trade_lines
+from candlewick.sources import candle_lines, export, sinks, symbol_files, trade_lines
 
 MAIN = CandleSpec.of(300_000, "20230101", "20240101", "1000", "1800")
 
@@ -329,6 +329,42 @@ def trades_to_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_lines.read_text_lines(spark, out).filter(F.col("line_no") > 1).select("line")
 
 
+def _delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_lines.parse_lines(lines(spark, tables_dir), "landed_at")
+
+
+def trade_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each deal once, in its latest delivered version, and unusable lines to a quarantine; read the history back."""
+    root = new_folder(spark, "history")
+    usable = _delivered(spark, tables_dir).where("reason is null").drop("reason", "line")
+    deliveries.trade_history(usable).write.parquet(f"{root}/trades")
+    trade_quarantine(spark, tables_dir).write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/trades")
+
+
+def candles_with_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candles with volume, turnover and average price; each delivered deal counts once."""
+    return deliveries.candles_with_volume(trade_history_merge(spark, tables_dir), MAIN)
+
+
+def candle_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candles that late deliveries changed after their day, with the prices before and after."""
+    return deliveries.candle_restatements(_delivered(spark, tables_dir), MAIN)
+
+
+def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session times of each trading day at which a symbol has no candle."""
+    return deliveries.candle_gaps(ohlc_candles(spark, tables_dir).select("symbol", "moment").checkpoint(), MAIN)
+
+
+def symbol_file_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the candles of both deal tables to ``<symbol>.csv`` files; each symbol with its file's name."""
+    trades = as_trades(deals(spark, tables_dir)).union(as_trades(table(spark, tables_dir, "venue_deals")))
+    found = sinks.format_candles(candles(trades, MAIN)).checkpoint()
+    symbol_files.write_symbol_files(found, new_folder(spark, "candles-named"))
+    return checks.distinct_symbols(found).select("symbol", symbol_files.file_name("symbol").alias("file_name"))
+
+
 # -- candle files read back ---------------------------------------------------------
 
 def candle_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:

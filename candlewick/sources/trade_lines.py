@@ -68,15 +68,15 @@ def quarantine_reason() -> Column:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line as a typed row plus ``line`` and ``reason``.
+def parse_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """Every data line as a typed row plus ``line``, ``reason`` and the columns named in ``more``.
 
     ``reason`` is NULL for a usable trade; the typed columns are filled for
     every line, usable or not.
     """
     return (
         data_lines(lines)
-        .select("file_name", "line_no", "line", "fields", *typed_fields())
+        .select("file_name", "line_no", *more, "line", "fields", *typed_fields())
         .withColumn("reason", quarantine_reason())
         .drop("fields")
     )
