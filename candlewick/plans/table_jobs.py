@@ -11,7 +11,6 @@ buckets, trading days 2023-01-01 up to 2024-01-01, session 10:00 to 18:00.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -295,16 +294,10 @@ def trades_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_to(raw_lines: DataFrame, trades_path: str, quarantine_path: str) -> None:
     """Write the typed trades and the quarantined lines as two Parquet tables.
 
-    The lines are parsed once and kept (memory, spilling to disk) for the two
-    writes; each write is an independent job that can be retried on its own.
+    Each write scans the lines on its own, so nothing is cached and either can be retried.
     """
-    parsed = trade_lines.parse_lines(raw_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.select("file_name", "line_no", *trade_lines.TRADE_FIELDS).write.mode("overwrite").parquet(trades_path)
-        (parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        parsed.unpersist()
+    trade_lines.ingest_trades(raw_lines).write.mode("overwrite").parquet(trades_path)
+    trade_lines.quarantine(raw_lines).write.mode("overwrite").parquet(quarantine_path)
 
 
 def trade_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
