@@ -1,17 +1,8 @@
 """Incremental candles: merge newly landed trade files into a stored candle table.
 
-Layout under ``store``:
-
-* ``deltas/run=<key>/``: candle states of the trades one run read, written
-  with overwrite, so repeating a run rewrites the same content;
-* ``runs/run=<key>/``: the files the run consumed, written after its delta,
-  which marks the run as committed.
-
-A candle state keeps the order keys of its open and close next to high and
-low, so states merge exactly: the current candle of a key is the merge of
-its states over all runs.  The merge is min/max only, so a state merged twice
-(a repeated or half-finished run) changes nothing, and a run can crash at any
-point and simply be run again.
+``<store>/files`` records which files each run consumed, after the candle
+table holds their trades.  A run that stops before that is simply run again:
+its files count as new, and merging the same trades twice changes no candle.
 """
 
 from __future__ import annotations
@@ -20,69 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.spec import CandleSpec
-from candlewick.operators.candles import as_trades, candle_states, finish_candles, merge_candle_aggs
+from candlewick.operators.candles import as_trades, candle_states
+from candlewick.plans.storage import path_exists
+from candlewick.sources.candle_table import upsert_states
 from candlewick.sources.trade_lines import ingest_trades
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def is_committed(spark: SparkSession, store: str, run_key: str) -> bool:
-    return _path_exists(spark, f"{store}/runs/run={run_key}/_SUCCESS")
-
-
-def stage_delta(spark: SparkSession, lines: DataFrame, store: str, run_key: str, spec: CandleSpec) -> None:
-    """Write the candle states of one run's lines (idempotent overwrite)."""
-    trades = as_trades(ingest_trades(lines))
-    candle_states(trades, spec).write.mode("overwrite").parquet(f"{store}/deltas/run={run_key}")
-
+def consumed_files(spark: SparkSession, store: str) -> DataFrame:
+    """``(run, file_name)`` of every finished run."""
+    schema = "run string, file_name string"
+    if not path_exists(spark, f"{store}/files"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{store}/files")
 
-def commit_run(spark: SparkSession, lines: DataFrame, store: str, run_key: str,
-               files: list[str] | None = None) -> None:
-    """Record the files the run consumed; this marks the run as finished.
 
-    ``files`` is the list the caller selected the lines by, when it has one;
-    otherwise the file names are read from the lines.
-    """
-    consumed = (spark.createDataFrame([(f,) for f in files], "file_name string") if files is not None
-                else lines.select("file_name").distinct())
-    consumed.write.mode("overwrite").parquet(f"{store}/runs/run={run_key}")
+def merge_lines(lines: DataFrame, store: str, spec: CandleSpec) -> None:
+    """Merge the candles of trade lines into the table, without recording their files."""
+    upsert_states(candle_states(as_trades(ingest_trades(lines)), spec), store)
 
 
-def update_candles(spark: SparkSession, lines: DataFrame, store: str, run_key: str,
-                   spec: CandleSpec, files: list[str] | None = None) -> bool:
-    """Merge the files among ``files`` (default: all of ``lines``) that no finished run has consumed.
+def update_candles(lines: DataFrame, store: str, run: str, spec: CandleSpec) -> bool:
+    """Merge the files of ``lines`` that no finished run has consumed, and record them under ``run``.
 
-    Returns False when there are none (nothing is written).  New files under
-    the key of a finished run are kept as a further part of that run.
+    Returns False when there are none; nothing is written then.  Further files
+    may come under the name of a finished run.  ``lines`` has file_name,
+    line_no and line, and is read from files that stay as they are during the run.
     """
-    names = files if files is not None else [r[0] for r in lines.select("file_name").distinct().collect()]
-    if _path_exists(spark, f"{store}/runs"):
-        known = consumed_files(spark, store).filter(F.col("file_name").isin(names)).select("file_name").distinct().collect()
-        names = sorted(set(names) - {r[0] for r in known})
-    if not names:
+    spark = lines.sparkSession
+    known = consumed_files(spark, store).select("file_name")
+    files = lines.select("file_name").distinct().join(known, "file_name", "left_anti")
+    if files.isEmpty():
         return False
-    part, n = run_key, 1
-    while is_committed(spark, store, part):
-        part, n = f"{run_key}-{n}", n + 1
-    fresh = lines.filter(F.col("file_name").isin(names))
-    stage_delta(spark, fresh, store, part, spec)
-    commit_run(spark, fresh, store, part, names)
+    merge_lines(lines.join(files, "file_name", "left_semi"), store, spec)
+    files.select(F.lit(run).alias("run"), "file_name").write.mode("append").parquet(f"{store}/files")
     return True
-
-
-def consumed_files(spark: SparkSession, store: str) -> DataFrame:
-    """``(run, file_name)`` of every committed run."""
-    return spark.read.schema("file_name string, run string").parquet(f"{store}/runs")
-
-
-def current_candles(spark: SparkSession, store: str) -> DataFrame:
-    """The candle table: states of committed runs merged per (symbol, moment)."""
-    deltas = spark.read.parquet(f"{store}/deltas").withColumn("run", F.col("run").cast("string"))
-    committed = consumed_files(spark, store).select("run").distinct()
-    merged = (deltas.join(F.broadcast(committed), "run", "left_semi")
-              .groupBy("symbol", "moment").agg(*merge_candle_aggs()))
-    return finish_candles(merged, ["symbol", "moment"])

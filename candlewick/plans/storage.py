@@ -35,8 +35,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.normpath(uri.getPath())}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder of that name exists in any store that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller got from ``new_folder`` in the same run."""
+    """Remove a folder that the caller has itself written in the same run."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from candlewick import CandleSpec
 from candlewick.functions.parsing import parse_long, parse_moment, parse_price
 from candlewick.operators.specs import candles_by_spec
+from candlewick.operators.candles import candle_states
 from candlewick.plans import incremental, job
+from candlewick.sources import candle_table
+from candlewick.sources.candle_table import read_candles
 from candlewick.sources.export import write_trade_csv
 from candlewick.sources.trade_lines import file_date, read_text_lines
 from tests.helpers import bag, write_text
@@ -61,12 +64,40 @@ LINES = [(f, n, line) for f in ("a.csv", "b.csv") for n, line in [(1, HEADER), (
 def test_new_files_under_a_finished_run_are_merged(spark, tmp_dir):
     lines = spark.createDataFrame(LINES, "file_name string, line_no int, line string")
     first, store = lines.filter("file_name = 'a.csv'"), f"{tmp_dir}/store"
-    incremental.stage_delta(spark, first, store, "20230109", SPEC)  # a run that crashed before it was recorded
-    assert incremental.update_candles(spark, first, store, "20230109", SPEC)
-    assert not incremental.update_candles(spark, first, store, "20230109", SPEC)
-    assert incremental.update_candles(spark, lines, store, "20230109", SPEC)
-    assert not incremental.update_candles(spark, lines, store, "20230110", SPEC)
-    assert [r.symbol for r in incremental.current_candles(spark, store).orderBy("symbol").collect()] == ["A", "B"]
+    incremental.merge_lines(first, store, SPEC)  # a run that stopped before it was recorded
+    assert incremental.update_candles(first, store, "20230109", SPEC)
+    assert not incremental.update_candles(first, store, "20230109", SPEC)
+    assert incremental.update_candles(lines, store, "20230109", SPEC)
+    assert not incremental.update_candles(lines, store, "20230110", SPEC)
+    assert [r.symbol for r in read_candles(spark, store).orderBy("symbol").collect()] == ["A", "B"]
+
+
+def _trades(spark, *rows):
+    return spark.createDataFrame(rows, "symbol string, at string, id_deal long, price int").selectExpr(
+        "symbol", "cast(at as timestamp_ntz) moment", "id_deal", "cast(price as decimal(15,4)) price_deal")
+
+
+def test_update_touches_only_its_days_and_survives_a_stop_in_the_middle(spark, tmp_dir, monkeypatch):
+    store = f"{tmp_dir}/store"
+    old = _trades(spark, ("A", "2023-01-09 10:00:01", 2, 5), (None, "2023-01-10 10:00:00", 3, 7))
+    late = _trades(spark, ("A", "2023-01-09 10:00:00", 1, 9))
+    candle_table.upsert_states(candle_states(old, SPEC), store)
+    untouched = {p: p.stat().st_mtime_ns for p in Path(store).glob("candles/day=2023-01-10/*.parquet")}
+
+    def stop(*_):
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(candle_table, "_replace_days", stop)
+        with pytest.raises(RuntimeError):
+            candle_table.upsert_states(candle_states(late, SPEC), store)
+    # As if the days had been emptied when the run stopped.
+    for p in Path(store).glob("candles/day=2023-01-09/*.parquet"):
+        p.write_bytes(b"")
+    candle_table.upsert_states(candle_states(late.limit(0), SPEC), store)
+    found = [(r.symbol, *map(int, (r.open, r.high, r.low, r.close))) for r in read_candles(spark, store).orderBy("moment").collect()]
+    assert found == [("A", 9, 9, 5, 5), (None, 7, 7, 7, 7)]
+    assert untouched == {p: p.stat().st_mtime_ns for p in Path(store).glob("candles/day=2023-01-10/*.parquet")}
 
 
 def test_extreme_configurations_leave_others_alone(spark):
