@@ -37,7 +37,7 @@ class _Tokens(dict):
 
     def __missing__(self, token: str) -> bytes:
         named = token.encode().decode("latin-1").translate(self.names)
-        ids = self[token] = np.array([t.id for t in self.model.tokenize(named)], "<u4").tobytes()
+        ids = self[token] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(named)])
         return ids
 
 
@@ -51,7 +51,10 @@ class Encoder(dict):
         self.tokens = _Tokens(self.tokenizer.model)
 
     def __missing__(self, part: str) -> bytes:
-        ids = self[part] = b"".join(map(self.tokens.__getitem__, _TOKEN.findall(part)))
+        if part.removeprefix(" ").isalpha():  # one token; most parts are such words
+            ids = self[part] = self.tokens[part]
+        else:
+            ids = self[part] = b"".join(map(self.tokens.__getitem__, _TOKEN.findall(part)))
         return ids
 
     def text(self, text: str) -> bytes:
