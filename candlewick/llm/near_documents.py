@@ -136,8 +136,10 @@ def _inverted(sketches: DataFrame, retained: int, shared: int, percent: int) ->
     # Values in no other sketch come first in this order; they need no lists but count.
     common = entries.join(lengths, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("values"))
     small = F.col("n") * 100 <= percent * retained  # sketches of it and of all near it are whole sets
-    needed = F.when(small, F.ceil(F.col("n") * percent / 100)).otherwise(shared).cast("int")
-    within = F.when(small, F.ceil(F.col("n") * (2 * percent) / (100 + percent))).otherwise(shared).cast("int")
+    # Larger sets share ``shared`` values, or as many as their size asks for if that is fewer.
+    least = lambda needed: F.when(small, needed).otherwise(F.least(needed, F.lit(shared))).cast("int")
+    needed = least(F.ceil(F.col("n") * percent / 100))
+    within = least(F.ceil(F.col("n") * (2 * percent) / (100 + percent)))
     spread = F.struct(F.size("values") / F.least("n", F.lit(retained)), F.aggregate("values", F.lit(0).cast("long"), lambda s, v: s + v["length"]), -F.col("id"))
     return (
         common.join(sketches.select("id", "n"), "id")

@@ -78,6 +78,12 @@ def test_near_documents(docs, nothing):
     assert near_documents.link(nothing).count() == 0
 
 
+def test_near_documents_finds_a_shortened_copy(spark):
+    words = [f"w{i}" for i in range(394)]  # 390 shingles, of which the copy has the first 300
+    rows = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(words[:304]))], "doc_id long, text string")
+    assert sorted(map(tuple, near_documents.link(rows).collect())) == [(0, 390, 0, True), (1, 300, 0, False)]
+
+
 def test_repeated_passages(docs, nothing):
     seen, want, texts = set(), {}, _texts(docs)
     for i in sorted(texts):
