@@ -38,7 +38,9 @@ BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li pre hr dt dd figcaption caption addre
 NOT_TEXT = frozenset("head nav footer aside form menu dialog button select".split())
 #: Elements whose content is not markup.
 RAW = "script style noscript template textarea iframe svg title"
-#: Words in a class or id that mark menus, notices, adverts and comments.
+#: Elements that hold the page or its article, whatever their classes say about its layout.
+WHOLE = frozenset("html body main article".split())
+#: Classes, ids and roles that mark menus, notices, adverts and comments.
 NOT_ARTICLE = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer login masthead menu menus "
     "modal nav navbar navigation newsletter notice notices pagination popup promo promotion related reply replies search share sharing sidebar signup social "
@@ -46,8 +48,20 @@ NOT_ARTICLE = frozenset(
 )
 
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(RAW.split())})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+
+
+def _attributes(inside: str) -> dict[str, str]:
+    """Attributes of a tag by their lower-case names; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(inside):
+        found.setdefault(name.lower(), html.unescape("".join(value)))
+    return found
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return attributes.get("hidden", "false").lower() != "false" or attributes.get("aria-hidden", "").lower() == "true" or bool(_NOT_SHOWN.search(attributes.get("style", "")))
 
 
 class TextBlock(NamedTuple):
@@ -91,10 +105,11 @@ def text_blocks(page: str) -> tuple[list[TextBlock], dict[str, int]]:
         elif tag in CONTAINERS or tag in NOT_TEXT:
             end()
             if not closing:
-                names = " ".join(filter(None, (x for n in _NAMES.findall(m[4]) for x in n))).lower()
+                attributes = _attributes(m[4])
+                names = " ".join(filter(None, (attributes.get(a) for a in ("class", "id", "role")))).lower()
                 _, name, dropped, article = stack[-1]
                 name = f"{name}/{tag}.{names}" if names else f"{name}/{tag}"
-                dropped |= tag in NOT_TEXT or tag == "header" and not article or not NOT_ARTICLE.isdisjoint(re.split(r"[^a-z0-9]+", names)) or bool(_HIDDEN.search(m[4]))
+                dropped |= tag in NOT_TEXT or tag == "header" and not article or tag not in WHOLE and not NOT_ARTICLE.isdisjoint(names.split()) or _hidden(attributes)
                 stack.append((tag, name, dropped, article or tag in ("article", "main")))
                 tokens[name] = tokens.get(name, 0) + 1
             elif any(s[0] == tag for s in stack):

@@ -191,6 +191,20 @@ def test_page_text(spark):
     assert got == {**{i: f"Text {i} & more here\nSecond" for i in range(6)}, 6: "Title\nOne two", 7: "", 8: "a < b", 9: "cut"}
 
 
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ("<body class='single no-sidebar'><p>Text</p></body>", "Text"),
+        ("<body class='sidebar'><main class='post comments'><p>Text</p></main></body>", "Text"),
+        ("<div class='has-sidebar overflow-hidden' style='overflow:hidden' data-id='menu' title='hidden'>Text</div>", "Text"),
+        ("<div aria-hidden=false>Text</div><div class='big sidebar'>Side</div>", "Text"),
+        ("<div>Text</div><div hidden>a</div><div aria-hidden='true'>b</div><div style='color:red; display: none'>c</div>", "Text"),
+    ],
+)
+def test_only_whole_names_rule_text_out(page, want):
+    assert [b.text for b in extraction.text_blocks(page)[0] if not b.dropped] == [want]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     clean = lambda: " ".join(rng.choices("alpha beta gamma delta omega sigma".split(), k=30))
