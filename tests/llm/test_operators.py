@@ -119,6 +119,26 @@ def test_near_vectors(spark):
     assert got == {i: (sum(i in x for x in links), want[i]) for i in range(len(rows))}
 
 
+def test_near_vectors_compares_bounded_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(400, 32))
+    v[:150] = v[0] + rng.normal(size=(150, 32)) * 0.1  # near copies, which share a cell
+    u = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = u @ u.T >= 0.9
+    want = _roots(len(v), zip(*np.nonzero(np.triu(near, 1)), strict=True))
+    compare = near_vectors._compare
+
+    def bounded(table, least):
+        assert table.num_rows <= 160, table.num_rows
+        return compare(table, least)
+
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 40)
+    monkeypatch.setattr(near_vectors, "_compare", bounded)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.link(table).collect()}
+    assert got == {i: (int(near[i].sum()) - 1, want[i]) for i in range(len(v))}
+
+
 def test_quality_counts_and_order(docs, nothing):
     rows = {r.doc_id: r for r in quality.judge(docs).collect()}
     assert len(rows) == docs.count() and rows[0].base_failed and not rows[0].kept
