@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -108,7 +108,8 @@ def text_blocks(page: str) -> tuple[list[TextBlock], dict[str, int]]:
                 attributes = _attributes(m[4])
                 names = " ".join(filter(None, (attributes.get(a) for a in ("class", "id", "role")))).lower()
                 _, name, dropped, article = stack[-1]
-                name = f"{name}/{tag}.{names}" if names else f"{name}/{tag}"
+                alike = re.sub(r"[0-9]+", "0", names)  # many pages number their article, as in post-12
+                name = f"{name}/{tag}.{alike}" if names else f"{name}/{tag}"
                 dropped |= tag in NOT_TEXT or tag == "header" and not article or tag not in WHOLE and not NOT_ARTICLE.isdisjoint(names.split()) or _hidden(attributes)
                 stack.append((tag, name, dropped, article or tag in ("article", "main")))
                 tokens[name] = tokens.get(name, 0) + 1
@@ -124,36 +125,41 @@ def text_blocks(page: str) -> tuple[list[TextBlock], dict[str, int]]:
 _EVIDENCE = pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.string()), ("times", pa.int32()), ("text", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())])
 
 
+def _digest(blocks: Iterable[TextBlock]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(b.text for b in blocks).encode(), digest_size=8).digest(), signed=True)
+
+
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each page and token: how often it occurs, and a hash and the size of the text directly in it."""
     for batch in batches:
         for first in range(0, batch.num_rows, 100):
             rows = []
-            for site, page, content in zip(*(batch[c].slice(first, 100).to_pylist() for c in ("host", "page", "html")), strict=True):
+            for site, content in zip(*(batch[c].slice(first, 100).to_pylist() for c in ("host", "html")), strict=True):
                 blocks, tokens = text_blocks(content or "")
+                page = _digest(b for b in blocks if not b.dropped)
                 inside: dict[str, list[TextBlock]] = {}
                 for b in blocks:
-                    if not b.dropped and not b.in_article:
+                    if not b.dropped:
                         inside.setdefault(b.token, []).append(b)
                 for token, times in tokens.items():
                     own = inside.get(token, [])
-                    text = int.from_bytes(hashlib.blake2b("\n".join(b.text for b in own).encode(), digest_size=8).digest(), signed=True)
-                    rows.append({"host": site, "page": page, "token": token, "times": times, "text": text, "chars": sum(len(b.text) for b in own), "linked": sum(b.linked for b in own)})
+                    rows.append({"host": site, "page": page, "token": token, "times": times, "text": _digest(own), "chars": sum(len(b.text) for b in own), "linked": sum(b.linked for b in own)})
             yield pa.RecordBatch.from_pylist(rows, schema=_EVIDENCE)
 
 
 def templates(pages: DataFrame) -> DataFrame:
     """Slots that belong to a host's template: host and slots, an array of token names.
 
-    pages has host and html.  Hosts without such slots have no row.
+    pages has host and html.  Hosts without such slots have no row.  Pages with
+    the same text count once, so an article found under many URLs is no template.
     """
-    found = pages.withColumn("page", F.monotonically_increasing_id()).mapInArrow(_evidence, "host string, page long, token string, times int, text long, chars long, linked long")
+    found = pages.mapInArrow(_evidence, "host string, page long, token string, times int, text long, chars long, linked long").distinct()
     # The exclusive or of one hash per page and count stands for a token's occurrence vector.
     by_text = found.groupBy("host", "token", "text").agg(
         F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")
     )
     tokens = by_text.groupBy("host", "token").agg(
-        F.sum("pages").alias("pages"), F.max("pages").alias("same"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")
+        F.sum("pages").alias("pages"), F.max(F.when(F.col("chars") > 0, F.col("pages"))).alias("same"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")
     )
     classes = tokens.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_list(F.struct("token", "same", "chars", "linked")).alias("members"))
     slots = classes.where(F.col("pages") >= LEAST_PAGES).select("host", "pages", F.inline("members"))
@@ -177,8 +183,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Every row of pages with text, the main text of its html, in place of the html.
 
-    If a page marks its article, the text is what the article holds; else it
-    is what no rule ascribes to the template.  Blocks are joined by newlines
+    The text is what no rule ascribes to the template; if some of that lies in
+    what a page marks as its article, only that part.  Blocks are joined by newlines
     in page order, with single spaces inside.  Null and empty pages and pages
     without article text give an empty text.  Null URLs count as one host.
     Repeated rows stay.  Columns of pages named text or slots are replaced.

@@ -211,6 +211,14 @@ def test_page_text(spark):
     assert got == {**{i: f"Text {i} & more here\nSecond" for i in range(6)}, 6: "Title\nOne two", 7: "", 8: "a < b", 9: "cut"}
 
 
+def test_page_text_leaves_out_what_articles_of_a_host_share(spark):
+    page = "<body><script>{0}</script><article id='post-{0}'><h1>Title {1}</h1><p>Text {1}</p><div class='tools'>Send this to a friend</div></article></body>"
+    pages = [(i, f"http://h.net/{i}", page.format(i, i)) for i in range(6)]
+    pages += [(i, f"http://copies.net/{i}", page.format(i, "x")) for i in range(6, 12)]  # one article under six URLs
+    got = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Title {i}\nText {i}" for i in range(6)}, **{i: "Title x\nText x\nSend this to a friend" for i in range(6, 12)}}
+
+
 @pytest.mark.parametrize(
     ("page", "want"),
     [
