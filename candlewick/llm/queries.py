@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import archive, extraction, mixing, near_documents, near_vectors, packing, passages, quality, tokens, toxicity, url_rules
+from candlewick.llm import archive, extraction, language_model, lexical, mixing, near_documents, near_vectors, packing, passages, quality, tokens, toxicity, url_rules
 
 from candlewick.plans.storage import new_folder
 
@@ -105,3 +105,17 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     left = passages.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
     spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 best documents for every item of the benchmark."""
+    return lexical.search(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def modelled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability of every document under a language model that has not seen one in seven of them."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = language_model.fit(docs.where(~unseen))
+    columns = "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    return language_model.score(docs, model).select("doc_id", unseen.alias("held_out"), *columns)

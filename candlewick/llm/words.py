@@ -100,10 +100,10 @@ def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
-def words(block: Block, fold_case: bool = False) -> Words:
-    """Find and hash the words; with fold_case A-Z count as a-z."""
+def words(block: Block, fold_case: bool = False, separators: np.ndarray = _SPACE) -> Words:
+    """Find and hash the words; with fold_case A-Z count as a-z.  separators marks the bytes between words."""
     data, offsets = block.data, block.offsets
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
