@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.formatting import trim_symbol
@@ -64,6 +64,26 @@ def candle_restatements(delivered: DataFrame, spec: CandleSpec) -> DataFrame:
     return both.where(changed)
 
 
+def candle_versions(delivered: DataFrame, spec: CandleSpec) -> DataFrame:
+    """Every version a candle has had as its trades landed: its prices, and from and to which date they held.
+
+    A version starts on the date on which the candle first exists or any of its
+    prices changes; ``known_to`` is NULL for the latest.  So the rows with
+    known_from up to a date and known_to after it or NULL are the candles as
+    known on that date.  Trades without a landing date are left out.
+    """
+    trades = with_bucket(counted_trades(delivered, spec), spec.width_ms).withColumn("landed", F.to_date("landed_at")).where("landed is not null")
+    daily = trades.groupBy("symbol", "bucket", "landed").agg(*partial_candle_aggs())
+    by_date = Window.partitionBy("symbol", "bucket").orderBy("landed")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    merged = {"first_key": F.min, "high": F.max, "low": F.min, "last_key": F.max}
+    states = daily.select("symbol", "bucket", "landed", *[f(c).over(so_far).alias(c) for c, f in merged.items()])
+    prices = F.struct(F.col("first_key.p").alias("open"), "high", "low", F.col("last_key.p").alias("close"))
+    known = states.select("symbol", "bucket", "landed", prices.alias("prices")).withColumn("before", F.lag("prices").over(by_date))
+    changed = known.where(F.col("before").isNull() | ~F.col("prices").eqNullSafe(F.col("before")))
+    return changed.select("symbol", F.col("bucket").alias("moment"), F.col("landed").alias("known_from"), F.lead("landed").over(by_date).alias("known_to"), "prices.*")
+
+
 def candle_gaps(candles: DataFrame, spec: CandleSpec) -> DataFrame:
     """Session buckets in which a symbol has no candle, and how many symbols have one.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candlewick.functions import formatting, timeops
 from candlewick.functions.spec import CandleSpec
 from candlewick.functions.timeops import in_date_range, in_session
-from candlewick.operators import checks, deliveries, multi, rollup, specs, windows
+from candlewick.operators import checks, deliveries, multi, rollup, sequences, signals, specs, windows
 from candlewick.operators.candles import as_trades, candles, counted_trades, trade_buckets as _buckets
 from candlewick.plans import job
 from candlewick.plans.storage import new_folder
@@ -345,6 +345,33 @@ def candle_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.candle_restatements(_delivered(spark, tables_dir), MAIN)
 
 
+def candle_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of all versions that candles have had as files landed; read it back."""
+    out = new_folder(spark, "candle-versions")
+    deliveries.candle_versions(_delivered(spark, tables_dir), MAIN).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def volume_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars of 1000 traded units over the merged trade history."""
+    return sequences.volume_bars(trade_history_merge(spark, tables_dir), 1000)
+
+
+def deals_asof_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal beside the last earlier price of its symbol in the merged trade history."""
+    return sequences.with_last_price(deals(spark, tables_dir), trade_history_merge(spark, tables_dir))
+
+
+def price_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tops and bottoms in the candles of trimmed symbols."""
+    return signals.price_patterns(candles_trimmed_symbols(spark, tables_dir))
+
+
+def breakout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdings of a 20-candle breakout rule over the candles of trimmed symbols."""
+    return signals.breakout_holdings(candles_trimmed_symbols(spark, tables_dir))
+
+
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session times of each trading day at which a symbol has no candle."""
     return deliveries.candle_gaps(ohlc_candles(spark, tables_dir).select("symbol", "moment").checkpoint(), MAIN)
