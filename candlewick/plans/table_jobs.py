@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candlewick.functions import formatting, timeops
 from candlewick.functions.spec import CandleSpec
 from candlewick.functions.timeops import in_date_range, in_session
-from candlewick.operators import checks, deliveries, multi, rollup, sequences, signals, specs, windows
+from candlewick.operators import checks, correlations, deliveries, multi, rollup, sequences, signals, specs, windows
 from candlewick.operators.candles import as_trades, candles, counted_trades, trade_buckets as _buckets
 from candlewick.plans import job
 from candlewick.plans.storage import new_folder
@@ -372,6 +372,12 @@ def breakout_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.breakout_holdings(candles_trimmed_symbols(spark, tables_dir))
 
 
+def symbol_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the daily closes of every pair of trimmed symbols move together."""
+    trades = as_trades(deals(spark, tables_dir), trim=True)
+    return correlations.symbol_correlations(candles(trades, _with(MAIN, width_ms=86_400_000)))
+
+
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session times of each trading day at which a symbol has no candle."""
     return deliveries.candle_gaps(ohlc_candles(spark, tables_dir).select("symbol", "moment").checkpoint(), MAIN)

@@ -48,6 +48,8 @@ def upsert_states(states: DataFrame, store: str) -> None:
     merged = fresh.groupBy("day", "symbol", "moment").agg(*merge_candle_aggs())
     merged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{store}/pending")
     _replace_days(spark, store, schema)
+    # Without its mark a half-removed folder is never taken for a complete one.
+    remove_own_folder(spark, f"{store}/pending/_SUCCESS")
     remove_own_folder(spark, f"{store}/pending")
 
 

@@ -57,6 +57,7 @@ def write_candle_files(formatted: DataFrame, out_dir: str, sort: bool = False, c
     (out.select(KEY, "line")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if clean else "dynamic")
+     .option("maxRecordsPerFile", 0)
      .partitionBy(KEY)
      .text(out_dir))
 

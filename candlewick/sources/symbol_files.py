@@ -46,7 +46,7 @@ def write_symbol_files(formatted: DataFrame, out_dir: str, sort: bool = False) -
     lines = candle_line(formatted.where("symbol is not null")).withColumn("file_name", file_name("symbol")).repartition("file_name")
     if sort:
         lines = lines.sortWithinPartitions("file_name", "moment")
-    lines.select("file_name", "line").write.partitionBy("file_name").text(staging)
+    lines.select("file_name", "line").write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(staging)
 
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     kind = getattr(hadoop, "Options$Rename")
@@ -58,7 +58,9 @@ def write_symbol_files(formatted: DataFrame, out_dir: str, sort: bool = False) -
     context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     for folder in folders:
         if folder.getName().startswith("file_name="):
-            part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+            part, *more = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
+            if more:
+                raise OSError(f"{folder.toString()} has several parts; no file was replaced by only some of them")
             name = unquote(folder.getName().removeprefix("file_name="))
             place = hadoop.Path(target, f"./{name}")
             if name in present:

@@ -30,10 +30,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``text`` (the cleaned line) and ``fields`` (the split at every comma).
     """
-    text = strip_final_cr(F.col("line"))
+    return _with_fields(lines.filter(F.col("line_no") > 1))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
     return (
-        lines.filter(F.col("line_no") > 1)
-        .withColumn("text", text)
+        lines.withColumn("text", strip_final_cr(F.col("line")))
         .filter(F.col("text") != "")
         .withColumn("fields", F.split(F.col("text"), ",", -1))
     )
@@ -90,6 +92,19 @@ def ingest_trades(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select("file_name", "line_no", *TRADE_FIELDS)
 
 
+def read_trades(spark, path: str) -> DataFrame:
+    """The typed trades of the trade CSV files under ``path``, read in one pass.
+
+    The first line of each file is its header.  Spark's CSV reader skips it
+    wherever files are split; with the line end as separator it leaves every
+    other line whole, so fields follow the same rules as in ``ingest_trades``.
+    Use that and ``read_text_lines`` where rows must keep their file and line.
+    """
+    reader = spark.read.schema("line string").option("recursiveFileLookup", "true")
+    lines = reader.option("header", "true").option("lineSep", "\n").option("sep", "\n").option("quote", "").option("escape", "").csv(path)
+    return _with_fields(lines).select(*typed_fields())
+
+
 def materialize(trades: DataFrame, path: str) -> DataFrame:
     """Write a trade table to ``path`` (Parquet) and return it read back.
 

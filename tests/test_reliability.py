@@ -15,6 +15,8 @@ from candlewick.plans import incremental, job
 from candlewick.sources import candle_table
 from candlewick.sources.candle_table import read_candles
 from candlewick.sources.export import write_trade_csv
+from candlewick.sources.sinks import write_candle_files
+from candlewick.sources.symbol_files import read_symbol_files, write_symbol_files
 from candlewick.sources.trade_lines import file_date, read_text_lines
 from tests.helpers import bag, write_text
 
@@ -108,3 +110,42 @@ def test_extreme_configurations_leave_others_alone(spark):
     assert bag(found.select("spec_id", F.col("moment").cast("string")).collect()) == bag([(1, "2023-01-09 10:00:00"), (2, "2023-01-09 00:00:00"), (3, "2023-01-09 10:00:00")])
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_a_limit_on_rows_per_file_loses_no_candle(spark, tmp_dir):
+    rows = spark.range(40).selectExpr("if(id < 30, 'A', 'B') symbol", "cast(id as string) moment", *[f"cast(id as decimal(13,1)) {p}" for p in ("open", "high", "low", "close")])
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "7")
+    try:
+        write_symbol_files(rows, f"{tmp_dir}/named")
+        write_candle_files(rows, f"{tmp_dir}/by-symbol")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert bag(read_symbol_files(spark, f"{tmp_dir}/named").groupBy("file_name").count().collect()) == bag([("A.csv", 30), ("B.csv", 10)])
+    assert sorted(p.parent.name for p in Path(tmp_dir).glob("by-symbol/*/part-*")) == ["symbol=A", "symbol=B"]
+
+
+def test_a_stop_while_pending_days_are_removed_loses_no_candle(spark, tmp_dir, monkeypatch):
+    store = f"{tmp_dir}/store"
+    rows = [("A", f"2023-01-09 {10 + i // 60}:{i % 60:02}:00", i, i) for i in range(0, 400, 5)]
+    remove = candle_table.remove_own_folder
+
+    def half(session, path):
+        """Remove some files of a folder and stop; whole paths below it go as usual."""
+        if not path.endswith("/pending"):
+            return remove(session, path)
+        files = sorted(Path(path).glob("day=*/*.parquet"))
+        assert len(files) > 1
+        for p in files[1:]:
+            remove(session, str(p))
+        raise RuntimeError("the job was stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(candle_table, "remove_own_folder", half)
+        spark.conf.set("spark.sql.files.maxRecordsPerFile", "20")  # days of several files
+        try:
+            with pytest.raises(RuntimeError):
+                candle_table.upsert_states(candle_states(_trades(spark, *rows), SPEC), store)
+        finally:
+            spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    candle_table.upsert_states(candle_states(_trades(spark, rows[0]).limit(0), SPEC), store)
+    assert read_candles(spark, store).count() == len(rows)

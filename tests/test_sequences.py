@@ -7,11 +7,12 @@ from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick import CandleSpec
-from candlewick.operators import deliveries, sequences, signals
+from candlewick.operators import correlations, deliveries, sequences, signals
 from tests.helpers import bag
 
 START = datetime(2023, 1, 9, 10)
@@ -114,3 +115,21 @@ def test_versions_of_a_candle(spark):
     found = deliveries.candle_versions(spark.createDataFrame(rows, TRADE.replace("volume int", "landed_at timestamp_ntz")), spec)
     dated = found.select("symbol", F.dayofmonth("known_from"), F.dayofmonth("known_to"), "open", "high", "low", "close")
     assert bag(dated.collect()) == bag([("A", 9, 12, 5.0, 5.0, 5.0, 5.0), ("A", 12, None, 7.0, 7.0, 5.0, 6.0), (None, 11, 13, None, None, None, None), (None, 13, None, None, 1.0, 1.0, 1.0)])
+
+
+@pytest.mark.parametrize("block", [128, 3])
+def test_symbol_correlations(spark, monkeypatch, block):
+    monkeypatch.setattr(correlations, "BLOCK", block)
+    rng, names = random.Random(5), [f"S{i}" for i in range(9)]
+    prices = {(s, d): rng.randint(-50, 50) for s in names for d in range(30) if rng.random() < 0.7}
+    prices |= {("same", d): 5 * d for d in range(30)} | {("once", 3): 1}
+    want = {}
+    for a in {s for s, _ in prices}:
+        for b in {s for s, _ in prices if a < s}:
+            days = [d for d in range(30) if (a, d) in prices and (b, d) in prices]
+            x, y = (np.diff([prices[s, d] for d in days]) for s in (a, b))
+            if len(x) >= 2:
+                want[a, b] = len(x), None if x.min() == x.max() or y.min() == y.max() else pytest.approx(np.corrcoef(x, y)[0, 1])
+    rows = [(s, START + timedelta(days=d), *[Decimal(p)] * 4) for (s, d), p in prices.items()]
+    found = correlations.symbol_correlations(spark.createDataFrame([*rows, (None, START, *[Decimal(1)] * 4)], CANDLE)).collect()
+    assert len(found) == len(want) and {(r.symbol_a, r.symbol_b): (r.n_changes, r.correlation) for r in found} == want
