@@ -191,13 +191,17 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int
     placed = listed.join(grouped, listed["id"] == grouped["node"], "left").select("value", "short", "id", "n", F.coalesce("component", "id").alias("group"))
     mixed = placed.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("value")
     bits = texts.mapInArrow(_bitmaps, "id long, bits array<long>")
-    rest = placed.join(mixed, "value").join(bits, "id").select("value", "short", "id", "n", "group", *[F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
+    entries = placed.join(mixed, "value").checkpoint()
+    own = entries.groupBy("id").agg(F.collect_list("value").alias("all"), F.collect_list(F.when(F.col("short"), F.col("value"))).alias("shorts"))
+    rest = entries.join(bits, "id").join(own, "id").select("value", "short", "id", "n", "group", "all", "shorts", *[F.col("bits")[i].alias(f"bits{i}") for i in range(BITMAP)])
     smaller, larger = rest.where("short").alias("s"), rest.alias("l")
     order = F.struct("s.n", "s.id") < F.struct("l.n", "l.id")
     # Each bit that only the smaller set has proves a shingle that the larger one lacks; near sets lack few.
     lacking = sum((F.bit_count(F.col(f"s.bits{i}").bitwiseAND(F.bitwise_not(F.col(f"l.bits{i}")))) for i in range(BITMAP)), F.lit(0))
     allowed = F.col("s.n") * 100 - F.col("l.n") * percent
-    across = smaller.join(larger, F.col("s.value") == F.col("l.value")).where(order & (F.col("s.group") != F.col("l.group")) & sizes("s.n", "l.n") & (lacking * (100 + percent) <= allowed))
+    # Copies share many lists; a pair is made in the first of them only.
+    first = F.array_min(F.array_intersect("s.shorts", "l.all")) == F.col("s.value")
+    across = smaller.join(larger, F.col("s.value") == F.col("l.value")).where(order & (F.col("s.group") != F.col("l.group")) & sizes("s.n", "l.n") & (lacking * (100 + percent) <= allowed) & first)
     rest = across.select(F.least("s.id", "l.id").alias("a"), F.greatest("s.id", "l.id").alias("b")).distinct().join(to_hubs, ["a", "b"], "left_anti")
     joined = components(near_hubs.union(_confirmed(rest, sketches, texts, percent)))
 
