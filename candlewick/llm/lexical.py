@@ -29,10 +29,6 @@ BLOCK, ENTRIES = 64, 1 << 18
 #: Summaries are whole multiples of this, rounded up.
 UNIT = 1 << 16
 
-#: Bytes between terms: ASCII other than letters and digits.
-SEPARATORS = np.zeros(256, bool)
-SEPARATORS[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
-
 
 class Query(NamedTuple):
     """Places of the distinct terms in the table of all queries' terms, and how often each occurs."""
@@ -133,7 +129,7 @@ def _vectors(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[p
     """Each document's number of terms, and which query terms it holds how often."""
     for batch in batches:
         for block in W.blocks(batch["text"]):
-            w = W.words(block, fold_case=True, separators=SEPARATORS)
+            w = W.words(block, fold_case=True, separators=W.PUNCTUATION)
             place = np.minimum(np.searchsorted(terms, w.codes), max(0, len(terms) - 1))
             known = terms[place] == w.codes if len(terms) else np.zeros(len(w.codes), bool)
             pair, n = np.unique(w.owners()[known] * max(1, len(terms)) + place[known], return_counts=True)
@@ -175,7 +171,7 @@ def _answer(rows: DataFrame, items: DataFrame, k: int) -> DataFrame:
     if block is None:
         codes, cuts = np.zeros(0, np.uint64), np.zeros(1, np.int64)
     else:
-        w = W.words(block, fold_case=True, separators=SEPARATORS)
+        w = W.words(block, fold_case=True, separators=W.PUNCTUATION)
         codes, cuts = w.codes, w.offsets
     terms = np.unique(codes)
     queries = [Query(*np.unique(np.searchsorted(terms, codes[a:b]), return_counts=True)) for a, b in zip(cuts, cuts[1:], strict=False)]

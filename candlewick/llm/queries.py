@@ -60,9 +60,10 @@ def held_out(key: str = "doc_id"):
 
 
 def toxicity_index(docs: DataFrame, labels: DataFrame) -> toxicity.Index:
-    """Learn from the labelled documents that are not held out."""
-    known = labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit(docs, docs.select("doc_id", "text").join(known, "doc_id"))
+    """Learn from the labelled documents that are not held out, drawn before their texts are fetched."""
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").alias("label"))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.MOST_EXAMPLES)
+    return toxicity.fit(docs, docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 #: Documents from this score on count as toxic.

@@ -1,7 +1,7 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are vectors of TF-IDF weights over the byte 5-grams that tell toxic
-examples from others.  The index over the examples is inverted and cut into
+Texts are vectors of TF-IDF weights over the words and byte 5-grams that tell
+toxic examples from others.  The index over the examples is inverted and cut into
 blocks; each term keeps its largest weight in each block.  For a text, these
 maxima bound the cosine to any example of a block, so blocks are read from the
 highest bound down and reading stops once no unread block can hold a nearer
@@ -47,10 +47,12 @@ class Index(NamedTuple):
 
 
 def grams(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte 5-gram inside one text, and the byte where it starts."""
+    """Every byte 5-gram inside one text and every word, and the byte where it starts."""
     b = _FOLD[block.data].astype(np.uint64)
+    w = W.words(block, fold_case=True, separators=W.PUNCTUATION)
+    names = (w.codes >> np.uint64(2)) | np.uint64(1 << 62)  # beyond all 5-grams
     if len(b) < 5:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return names, w.starts
     n = len(b) - 4
     g = b[:n].copy()
     for i in range(1, 5):
@@ -59,7 +61,7 @@ def grams(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
     for end in block.offsets[1:-1]:
         inside[max(0, end - 4) : end] = False
     at = np.flatnonzero(inside)
-    return g[at], at
+    return np.append(g[at], names), np.append(at, w.starts)
 
 
 def _slot(g: np.ndarray) -> np.ndarray:

@@ -23,6 +23,10 @@ BLOCK_BYTES = 1 << 21
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 
+#: Bytes other than ASCII letters and digits and characters beyond ASCII.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole value."""
