@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Texts are handled in blocks of about this many bytes to bound memory.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
