@@ -66,10 +66,14 @@ def candles_for_specs(trades: DataFrame, specs: DataFrame, key: str = "spec_id")
                    F.lit(g["_fine"])) for g in groups] or [F.lit(None).cast("int")]
     span = ((m >= ntz_literal(min(g["lo"] for g in groups))) & (m < ntz_literal(max(g["hi"] for g in groups)))
             if groups else F.lit(False))
+    counted = trades.select("symbol", "moment", "id_deal", "price_deal").filter(span)
+    if len(groups) == 1:  # no trade is needed twice
+        tagged = counted.filter(tags[0].isNotNull()).withColumn("_fine", F.lit(groups[0]["_fine"]))
+    else:
+        tagged = counted.withColumn("_fine", F.explode(F.array_compact(F.array(*tags))))
+    width = groups[0]["_fine"] if len(groups) == 1 else F.col("_fine")
     states = (
-        trades.select("symbol", "moment", "id_deal", "price_deal").filter(span)
-        .withColumn("_fine", F.explode(F.array_compact(F.array(*tags))))
-        .withColumn("bucket", candle_start(m, F.col("_fine")))
+        tagged.withColumn("bucket", candle_start(m, width))
         .groupBy("_fine", "symbol", "bucket").agg(*partial_candle_aggs())
         .withColumnRenamed("bucket", "moment")
     )

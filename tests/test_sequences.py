@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick import CandleSpec
-from candlewick.operators import correlations, deliveries, sequences, signals
+from candlewick.operators import checks, correlations, deliveries, rollup, sequences, signals
 from tests.helpers import bag
 
 START = datetime(2023, 1, 9, 10)
@@ -133,3 +133,29 @@ def test_symbol_correlations(spark, monkeypatch, block):
     rows = [(s, START + timedelta(days=d), *[Decimal(p)] * 4) for (s, d), p in prices.items()]
     found = correlations.symbol_correlations(spark.createDataFrame([*rows, (None, START, *[Decimal(1)] * 4)], CANDLE)).collect()
     assert len(found) == len(want) and {(r.symbol_a, r.symbol_b): (r.n_changes, r.correlation) for r in found} == want
+
+
+def test_symbols_of_candles(spark):
+    """Spaces around a symbol don't count, its case and inner spaces do, and NULL is no symbol."""
+    found = spark.createDataFrame([(s, i) for i, s in enumerate(["A", " A", "A ", "a", "A B", None, "A"])], "symbol string, n int")
+    assert bag(checks.distinct_symbols(found).collect()) == bag([("A",), ("a",), ("A B",)])
+    assert sorted(r.n for r in checks.for_symbol(found, "A").collect()) == [0, 1, 2, 6]
+    assert checks.for_symbol(found, None).count() == 0
+    assert checks.most_traded_symbol(found) == "A"
+
+
+def test_reports_on_trades_and_candles(spark):
+    trade = "symbol string, system string, moment timestamp_ntz, id_deal long, price_deal int, volume int, open_pos int, direction string"
+    rows = [("A", "F", START, 1, 5, 1, None, "B")] * 3 + [("A", "F", START, 2, p, 1, 1, "B") for p in (5, 6, 6)] + [("A", "F", START, i, 1, 1, 1, "S") for i in (3, None, None)]
+    assert bag(checks.duplicate_deal_ids(spark.createDataFrame(rows, trade)).collect()) == bag([(1, 3, 1), (2, 3, 2)])
+
+    stored = [("A", 3, 5, 1, 4), ("B", None, 5, 5, None), ("C", 6, 5, 1, 4), ("D", 3, 5, 1, 0), ("E", 2, 1, 3, 2)]
+    table = spark.createDataFrame([(s, f"2023010910{i}000000", *p) for i, (s, *p) in enumerate(stored)], "symbol string, moment string, open int, high int, low int, close int")
+    assert sorted(r.symbol for r in checks.candle_sanity_violations(table).collect()) == ["C", "D", "E"]
+
+    raw = spark.createDataFrame([("A", 1), (" A", 1), (" A", 2), ("B", 1), (None, 1)], "symbol string, moment int")
+    assert bag(checks.trimmed_symbol_collisions(raw).collect()) == bag([("A", 2, 1)])
+
+    finer = [("A", "20230109100500000", None, 9, 2, 3), ("A", "20230109100000000", 4, 7, 1, 5), ("A", "20230110100000000", 8, 8, 8, 8)]
+    daily = rollup.daily_rollup(spark.createDataFrame(finer, "symbol string, moment string, open int, high int, low int, close int"))
+    assert bag(daily.collect()) == bag([("A", "20230109000000000", 4, 9, 1, 3), ("A", "20230110000000000", 8, 8, 8, 8)])
