@@ -11,9 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-#: The tokenizer never merges across these parts, so each has the same ids alone as in its text.
-_PART = re.compile(r" ?\S+|\s+(?!\S)|\s")
-#: How byte-level BPE splits a part further before it merges.
+#: How byte-level BPE splits a text before it merges; a token has the same ids alone as in its text.
 _TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Separators that only Python counts as white space; texts holding one are encoded in one go.
 _ODD = re.compile("[\x1c-\x1f]")
@@ -41,29 +39,48 @@ class _Tokens(dict):
         return ids
 
 
-class Encoder(dict):
-    """Maps a part of a text to its ids, remembering what it has seen."""
+class _Unsplit(LookupError):
+    """A text cannot be split at every space."""
 
-    def __init__(self, file: str):
+
+class _AfterSpace(dict):
+    """Ids of what stands between two spaces, with the first of them."""
+
+    def __init__(self, tokens: _Tokens):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(file)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.tokens = _Tokens(self.tokenizer.model)
+        self.tokens = tokens
 
     def __missing__(self, part: str) -> bytes:
-        if part.removeprefix(" ").isalpha():  # one token; most parts are such words
-            ids = self[part] = self.tokens[part]
+        if part.isalpha():  # one token; most parts are such words
+            ids = self[part] = self.tokens[f" {part}"]
+        elif not part or part[0].isspace():  # spaces in a row can share a token
+            raise _Unsplit
         else:
-            ids = self[part] = b"".join(map(self.tokens.__getitem__, _TOKEN.findall(part)))
+            ids = self[part] = b"".join(map(self.tokens.__getitem__, _TOKEN.findall(f" {part}")))
         return ids
 
+
+class Encoder:
+    """Encodes texts part by part, remembering the parts it has seen."""
+
+    def __init__(self, file: str):
+        self.tokenizer = Tokenizer.from_file(file)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokens = _Tokens(self.tokenizer.model)
+        self.after_space = _AfterSpace(self.tokens)
+
     def text(self, text: str) -> bytes:
         if any(s in text for s in self.special) or _ODD.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        for seen in (self, self.tokens):
+        for seen in (self.after_space, self.tokens):
             if len(seen) > REMEMBERED:
                 seen.clear()
-        return b"".join(map(self.__getitem__, _PART.findall(text)))
+        first, *parts = text.split(" ")
+        start = map(self.tokens.__getitem__, _TOKEN.findall(first))
+        try:
+            return b"".join([*start, *map(self.after_space.__getitem__, parts)])
+        except _Unsplit:
+            return b"".join(map(self.tokens.__getitem__, _TOKEN.findall(text)))
 
 
 _encoders: dict[str, Encoder] = {}
