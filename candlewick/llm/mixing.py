@@ -5,7 +5,8 @@ target over its size.  With the documents of a source in a fixed order, the
 expected copies are summed from the first document on, starting at one offset
 per source that looks random but repeats; a document is emitted once for each
 whole number its share passes.  Documents are ordered by size, so every size
-is taken in proportion and a source's words come close to its target.
+is taken in proportion and a source's words come close to its target.  In a
+source of few documents the offset matters, so the best of several is taken.
 
 Positions are counted in chunks of similar size whose row counts are summed
 apart, so a source with most of the rows is spread over many tasks.
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: Chunks: steps of document size per doubling, and slices of each step.
 BANDS, SLICES = 8, 64
+#: Offsets tried for each source.
+OFFSETS = 32
 
 
 def size_in_words(text: Column) -> Column:
@@ -94,13 +97,20 @@ def with_copies(
 
     place = F.col("_before") + F.row_number().over(Window.partitionBy(*chunk).orderBy(F.when(F.col("_band") < 0, F.col("size")).otherwise(-F.col("size")), "_mark"))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1024)) / 1024
-    passed = F.floor(offset + place * share) - F.floor(offset + (place - 1) * share)
-    return (
-        placed.join(plan, chunk)
-        .withColumn("copies", F.least(passed, F.lit(most_copies)).cast("int"))
-        .select(*kept, "size", "source_size", "target", "copies")
-    )
+
+    def laid(plan: DataFrame) -> DataFrame:
+        return placed.join(plan, chunk).withColumn("_end", place * share).withColumn("_start", (place - 1) * share)
+
+    def copies(offset: Column) -> Column:
+        return F.least(F.floor(offset + F.col("_end")) - F.floor(offset + F.col("_start")), F.lit(most_copies)).cast("int")
+
+    first = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1024)) / 1024
+    offsets = [F.pmod(first + i / OFFSETS, F.lit(1.0)) for i in range(OFFSETS)]
+    words = laid(plan).groupBy("_source").agg(F.first("target").alias("target"), *[F.sum(F.col("size") * copies(o)).alias(f"_{i}") for i, o in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_{i}") - F.col("target")).alias("miss"), o.alias("offset")) for i, o in enumerate(offsets)]))
+    chosen = words.select("_source", nearest["offset"].alias("_offset")).checkpoint()
+    mixed = laid(plan.join(chosen, "_source")).withColumn("copies", copies(F.col("_offset")))
+    return mixed.select(*kept, "size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
