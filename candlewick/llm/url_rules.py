@@ -53,9 +53,11 @@ def apply_rules(urls: DataFrame, rules: DataFrame, url: str = "url", default: st
     depth = entries.agg(F.max("_depth")).first()[0] or 1
 
     kept = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
-    row = urls.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
+    # Rows of one host, null and repeated URLs among them, spread by all their columns; maps have no hash.
+    mark = F.xxhash64(*[F.col(f"`{c}`") for c in kept if "map<" not in urls.schema[c].dataType.simpleString()], F.lit(0))
+    row = urls.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"), F.pmod(mark, F.lit(1 << 30)).alias("_tie"))
     sites = row.withColumn("_key", host_key(F.col("host")))
-    events = sites.unionByName(entries, allowMissingColumns=True).withColumn("_tie", F.when(F.col("_depth").isNotNull(), -1).otherwise(F.pmod(F.xxhash64("path"), F.lit(1 << 30))))
+    events = sites.unionByName(entries, allowMissingColumns=True).withColumn("_tie", F.coalesce("_tie", F.lit(-1)))
     # Written once, so that every later step sees the same partitions.
     cells = events.repartitionByRange("_key", "_tie").withColumn("_cell", F.spark_partition_id()).checkpoint()
 

@@ -166,6 +166,38 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack(tokens.pieces(nothing, file)).count() == 0
 
 
+def test_token_ids_equal_the_plain_tokenizer():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder, rng = Tokenizer.from_file(file), tokens.Encoder(file), random.Random(2)
+    signs = [" ", " ", " ", "  ", "\n", " \n", "\t", "a", "the", "It's", "'s", "'", ",", ".", "_", "7", "½", "é", "e\u0301", "中", "\u00a0", "\u2003", "\x1c", "😀", "<|endoftext|>"]
+    for _ in range(4000):  # made-up texts
+        text = "".join(rng.choices(signs, k=rng.randint(0, 12)))
+        assert np.frombuffer(encoder.text(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_packing_needs_few_sequences(spark):
+    rng = random.Random(3)
+    lengths = [rng.choice((rng.randint(1, 60), rng.randint(1, 1024))) for _ in range(3000)]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long").checkpoint())
+    used = rows.select("sequence_id").distinct().count()
+    first_fit = packing._best_fit([], list(range(len(lengths))), lengths, 1024)
+    assert -(-sum(lengths) // 1024) <= used <= len(first_fit)
+
+
+def test_mixing_comes_near_targets_of_small_sources(spark):
+    rng = random.Random(4)
+    rows = [(i, "w " * int(rng.lognormvariate(4, 0.7)), f"s{i % 6}") for i in range(90)]
+    taken = mixing.with_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    size = {i: len(re.findall(WORD, t)) for i, t, _ in rows}
+    assert {r.doc_id: r.size for r in taken} == size
+    for source in {r.source for r in taken}:
+        own = [r for r in taken if r.source == source]
+        assert own[0].source_size == sum(size[r.doc_id] for r in own)
+        assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, rel=0.1)
+
+
 def test_mixing(docs, nothing):
     taken = mixing.with_copies(docs)
     rows = taken.collect()
@@ -188,6 +220,28 @@ def test_url_rules(spark):
     assert url_rules.apply_rules(table, rules.limit(0)).where("verdict = 'allow'").count() == len(urls)
 
 
+def test_url_rules_over_many_rows_of_one_host(spark):
+    rules = [("net", "/", "block"), ("b.net", "/a", "allow"), ("c.b.net", "/", "block"), ("net", "/a/b", "allow")]
+    rng = random.Random(6)
+    urls = [None] * 8000 + ["http://b.net/a"] * 4000
+    urls += [f"http://{rng.choice(('', 'c.', 'x.c.', 'bb.'))}{rng.choice(('b.net', 'net', 'B.NET', 'org'))}{rng.choice(('', '/', '/a', '/a/b', '?/a', '/b#/a'))}" for _ in range(2000)]
+    want = {}
+    for i, u in enumerate(urls):
+        m = re.match(r"http://([^/?#]*)([^?#]*)", u or "")
+        site, path = (m[1].lower(), m[2]) if m else ("", "")
+        fit = [(len(h + p), len(h), v, h + p) for h, p, v in rules if (site == h or site.endswith("." + h)) and path.startswith(p)]
+        want[i] = (site, path, max(fit)[3] if fit else None, max(fit)[2] if fit else "allow")
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    small = "spark.sql.adaptive.coalescePartitions.enabled"  # else Spark joins parts as small as these
+    spark.conf.set(small, "false")
+    try:
+        judged = url_rules.apply_rules(table, spark.createDataFrame(rules, "host string, path string, verdict string"))
+        assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()} == want
+        assert judged.where("url is null").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset(small)
+
+
 def test_archive_round_trip(spark, tmp_dir):
     long = "é" * 600
     pages = [(1, "http://a.example.net/x", long), (2, "http://example.net/", long), (3, None, None), (3, None, None), (4, "http://example.org/?a\nb", "short"), (5, "http://b.org", "short"), (None, "http://b.org", long)]
