@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.formatting import trim_symbol
@@ -48,14 +48,18 @@ def trimmed_symbol_collisions(candles: DataFrame) -> DataFrame:
 
     ``n_variants`` counts the raw symbols of a trimmed symbol and
     ``n_shared_moments`` the candle moments present under two or more of them.
+    The candles are computed once: of those that share a moment, the second
+    spelling stands for the moment.
     """
-    c = (candles.filter(F.col("symbol").isNotNull())
-         .select(trim_symbol("symbol").alias("trimmed"), F.col("symbol").alias("raw"), "moment"))
-    variants = c.groupBy("trimmed").agg(F.count_distinct("raw").alias("n_variants"))
-    shared = (c.groupBy("trimmed", "moment").agg(F.count(F.lit(1)).alias("_k"))
-              .groupBy("trimmed").agg(F.count(F.when(F.col("_k") >= 2, 1)).alias("n_shared_moments")))
-    return (variants.filter(F.col("n_variants") >= 2).join(shared, "trimmed")
-            .select(F.col("trimmed").alias("symbol"), "n_variants", "n_shared_moments"))
+    trimmed = trim_symbol("symbol").alias("trimmed")
+    spelled = candles.filter(F.col("symbol").isNotNull()).select(trimmed, F.col("symbol").alias("raw"), "moment")
+    place = F.row_number().over(Window.partitionBy("trimmed", "moment").orderBy("raw"))
+    return (
+        spelled.withColumn("_place", place)
+        .groupBy(F.col("trimmed").alias("symbol"))
+        .agg(F.count_distinct("raw").alias("n_variants"), F.count(F.when(F.col("_place") == 2, 1)).alias("n_shared_moments"))
+        .filter(F.col("n_variants") >= 2)
+    )
 
 
 def most_traded_symbol(trades: DataFrame) -> str | None:

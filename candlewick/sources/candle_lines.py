@@ -15,6 +15,9 @@ from candlewick.functions.parsing import empty_to_null, parse_rounded_price, rem
 
 PRICES = ["open", "high", "low", "close"]
 
+#: Line numbers in a block that one task ranks.
+BLOCK_LINES = 100_000
+
 
 def normalised(lines: DataFrame) -> DataFrame:
     """Add ``norm``, the line without spaces, tabs or carriage returns."""
@@ -68,27 +71,22 @@ def golden_file_check(lines: DataFrame, expected: str = "expected", actual: str
     """Per run and file name: ``same``, ``differ``, ``missing`` or ``extra``.
 
     Lines are compared by position in line_no order after removing white
-    space; a blank line is still a line.  A file whose line numbers run
-    1..n without gaps (checked by a small per-file aggregate) uses them as
-    positions directly; only other files are ranked by a window.  The
-    comparison itself is two aggregates with map-side partial steps, per
-    position and then per file, so a large file is never gathered in one
-    task unless its numbering has gaps.
+    space; a blank line is still a line, and lines with one number are ordered
+    by their text.  A file is ranked in blocks of line numbers, each starting
+    after the lines counted before it, and compared by two aggregates with
+    map-side partial steps, per position and then per file.  So no task
+    gathers a large file, whatever gaps its numbers have.
     """
-    keys = ["run_id", "set_name", "file_name"]
-    n = normalised(lines).filter(F.col("set_name").isin(expected, actual))
-    shape = n.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_lo"),
-                                 F.max("line_no").alias("_hi"))
-    gapless = (shape.filter((F.col("_lo") == 1) & (F.col("_hi") == F.col("_n")))
-               .select(*keys, F.lit(True).alias("_gapless")))
-    marked = n.join(gapless, keys, "left")
-    direct = marked.filter(F.col("_gapless").isNotNull()).withColumn("_pos", F.col("line_no").cast("bigint"))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("line_no")).cast("bigint")
-    ranked = marked.filter(F.col("_gapless").isNull()).withColumn("_pos", rank)
+    number = F.coalesce(F.floor(F.col("line_no") / BLOCK_LINES), F.lit(-1))
+    block = F.struct("run_id", "set_name", "file_name", number.alias("number"))  # unlike plain columns, equal where fields are NULL
+    n = lines.filter(F.col("set_name").isin(expected, actual)).withColumn("_block", block)
+    before = Window.partitionBy("_block.run_id", "_block.set_name", "_block.file_name").orderBy("_block.number").rowsBetween(Window.unboundedPreceding, -1)
+    starts = n.groupBy("_block").count().select("_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy("_block").orderBy("line_no", "norm"))
+    placed = normalised(n).withColumn("_rank", rank).join(starts, "_block").withColumn("_pos", F.col("_start") + F.col("_rank"))
     is_e = F.col("set_name") == expected
     per_pos = (
-        direct.unionByName(ranked)
-        .groupBy("run_id", "file_name", "_pos")
+        placed.groupBy("run_id", "file_name", "_pos")
         .agg(
             F.max(F.when(is_e, F.col("norm"))).alias("_e"),
             F.max(F.when(~is_e, F.col("norm"))).alias("_a"),

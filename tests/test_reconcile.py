@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+from candlewick.sources import candle_lines
 from candlewick.sources.candle_lines import candle_diff, golden_file_check, golden_run_verdict, parse_candle_lines
 
 SCHEMA = "run_id bigint, set_name string, file_name string, line_no int, line string"
@@ -58,6 +61,27 @@ def test_golden_files_and_runs(spark):
     assert runs == [(1, 3, 0, False), (2, 1, 1, True), (3, 1, 0, False), (4, 1, 0, False), (5, 1, 1, True)]
 
 
+def test_golden_files_of_many_blocks(spark, monkeypatch):
+    """Made-up files whose numbers have gaps, start anywhere and are missing at times."""
+    monkeypatch.setattr(candle_lines, "BLOCK_LINES", 7)
+    rng, rows, want = random.Random(1), [], {}
+    for i in range(40):
+        texts = [rng.choice(["A,1", "B,2", "", "C, 3"]) for _ in range(rng.randint(1, 60))]
+        other = list(texts)
+        if i % 3 == 1:
+            other.insert(rng.randrange(len(other)), "new")
+        elif i % 3 == 2:
+            other[rng.randrange(len(other))] = "new"
+        name = None if i == 0 else f"{i}.csv"
+        want[name] = "same" if i % 3 == 0 else "differ"
+        for kind, held in (("expected", texts), ("actual", other)):
+            numbers = sorted(rng.sample(range(1, 300), len(held)))
+            rows += [(1, kind, name, None if at == 0 and i % 2 else n, line) for at, (n, line) in enumerate(zip(numbers, held, strict=True))]
+    rng.shuffle(rows)
+    got = golden_file_check(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.file_name: r.verdict for r in got} == want and len(got) == len(want)
+
+
 def test_parse_lines(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     rows = {(r.run_id, r.set_name, r.file_name, r.line_no): r for r in parse_candle_lines(df).collect()}
