@@ -44,6 +44,12 @@ def millis_of_day(moment: Column | str) -> Column:
     return (F.pmod(seconds, F.lit(86_400)) * 1000 + F.floor(micros_in_second / 1000)).cast("bigint")
 
 
+def wall_clock_millis(moment: Column | str) -> Column:
+    """Whole milliseconds from 1970-01-01 00:00 to the moment, both read off the same clock."""
+    days = F.datediff(F.to_date(_col(moment)), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * MS_PER_DAY + millis_of_day(moment)
+
+
 def candle_start(moment: Column | str, width_ms: int | Column) -> Column:
     """Start of the moment's tumbling bucket: ``midnight + floor(ms / w) * w``.
 

@@ -51,6 +51,26 @@ def volume_bars(trades: DataFrame, size: int) -> DataFrame:
                        F.col("first.price_deal").alias("open"), "high", "low", F.col("last.price_deal").alias("close"), "n_deals", "volume")
 
 
+def trade_bursts(trades: DataFrame, silence: int) -> DataFrame:
+    """Bursts of trading: runs of a symbol's trades with at most ``silence`` seconds between one and the next.
+
+    Symbols are trimmed.  Trades without a symbol or moment are left out.
+    Volume is NULL if no trade of a burst has any.
+    """
+    counted = trades.select(trim_symbol("symbol").alias("symbol"), "moment", "price_deal", F.col("volume").cast("long").alias("volume"))
+    parts = _with_earlier(in_parts(counted.where("symbol is not null and moment is not null"), "symbol", "moment"), "symbol", F.max("moment"), F.max)
+    within = Window.partitionBy("symbol", "part").orderBy("moment")
+    before = F.coalesce(F.lag("moment").over(within), "earlier")
+    begins = before.isNull() | (F.col("moment") > before + F.make_dt_interval(secs=F.lit(silence)))
+    begun = F.max("begins").over(within.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    # A part holds at most one piece of a burst that began in an earlier part; its start is not known yet.
+    pieces = parts.withColumn("begins", F.when(begins, F.col("moment"))).withColumn("begun", begun).groupBy("symbol", "part", "begun").agg(
+        F.max("moment").alias("last_moment"), F.max("price_deal").alias("high"), F.min("price_deal").alias("low"), F.count("*").alias("n_deals"), F.sum("volume").alias("volume")
+    )
+    whole = _with_earlier(pieces, "symbol", F.max("begun"), F.max).groupBy("symbol", F.coalesce("begun", "earlier").alias("first_moment"))
+    return whole.agg(F.max("last_moment").alias("last_moment"), F.max("high").alias("high"), F.min("low").alias("low"), F.sum("n_deals").alias("n_deals"), F.sum("volume").alias("volume"))
+
+
 def with_last_price(deals: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each deal with the moment and price of the latest trade of ``quotes`` strictly before it.
 

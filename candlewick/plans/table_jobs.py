@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candlewick.functions import formatting, timeops
 from candlewick.functions.spec import CandleSpec
 from candlewick.functions.timeops import in_date_range, in_session
-from candlewick.operators import checks, correlations, deliveries, multi, rollup, sequences, signals, specs, windows
+from candlewick.operators import checks, correlations, deliveries, multi, rollup, sequences, signals, specs, spreads, windows
 from candlewick.operators.candles import as_trades, candles, counted_trades, trade_buckets as _buckets
 from candlewick.plans import job
 from candlewick.plans.storage import new_folder
@@ -357,6 +357,21 @@ def volume_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequences.volume_bars(trade_history_merge(spark, tables_dir), 1000)
 
 
+def trade_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of trading between silences of more than a minute over the merged trade history."""
+    return sequences.trade_bursts(trade_history_merge(spark, tables_dir), 60)
+
+
+def rolling_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal with the highest and lowest price of its symbol in the last 30 minutes."""
+    return spreads.with_price_range(deals(spark, tables_dir), 30)
+
+
+def candle_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of the prices in each candle over the merged trade history."""
+    return spreads.candle_quartiles(trade_history_merge(spark, tables_dir), MAIN)
+
+
 def deals_asof_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each deal beside the last earlier price of its symbol in the merged trade history."""
     return sequences.with_last_price(deals(spark, tables_dir), trade_history_merge(spark, tables_dir))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick import CandleSpec
-from candlewick.operators import checks, correlations, deliveries, rollup, sequences, signals
+from candlewick.operators import checks, correlations, deliveries, rollup, sequences, signals, spreads
 from tests.helpers import bag
 
 START = datetime(2023, 1, 9, 10)
@@ -39,6 +39,48 @@ def test_volume_bars(spark):
     assert sequences.volume_bars(spark.createDataFrame([], TRADE), 1000).count() == 0
 
 
+def test_trade_bursts(spark):
+    rows = [(s, m and START + (m - START) * 7, *rest) for s, m, *rest in trades(1200, 5)] + [("A", None, 1, Decimal(1), 1)]
+    want = {}
+    for symbol, moment, _, price, v in sorted((r for r in rows if r[0] and r[1]), key=lambda r: r[1]):
+        runs = want.setdefault(symbol.strip(), [])
+        if not runs or moment - runs[-1][-1][0] > timedelta(seconds=14):
+            runs.append([])
+        runs[-1].append((moment, price, v))
+    total = lambda run: sum(v for *_, v in run if v is not None) if any(v is not None for *_, v in run) else None
+    expected = [(s, r[0][0], r[-1][0], max(p for _, p, _ in r), min(p for _, p, _ in r), len(r), total(r)) for s, runs in want.items() for r in runs]
+    assert len(expected) > 50
+    assert bag(sequences.trade_bursts(spark.createDataFrame(rows, TRADE).repartition(5), 14).collect()) == bag(expected)
+    assert sequences.trade_bursts(spark.createDataFrame([], TRADE), 14).count() == 0
+
+
+def test_bursts_run_on_over_many_parts(spark):
+    rows = spark.range(40_000).select(F.lit("A").alias("symbol"), (F.lit(START) + F.make_dt_interval(secs=F.col("id"))).cast("timestamp_ntz").alias("moment"),
+                                      F.lit(1).alias("price_deal"), F.lit(1).alias("volume"))
+    burst, = sequences.trade_bursts(rows.where("id != 30000").repartition(8), 2).collect()
+    assert (burst.first_moment, burst.last_moment, burst.n_deals) == (START, START + timedelta(seconds=39_999), 39_999)
+    assert [r.n_deals for r in sequences.trade_bursts(rows.where("id != 30000"), 1).orderBy("first_moment").collect()] == [30_000, 9_999]
+
+
+@pytest.mark.parametrize("minutes", [1, 7])
+def test_price_range_reaches_back_over_blocks(spark, minutes):
+    rows = trades(1500, 6) + [("A", None, 1, Decimal(1), 1), ("A", datetime(1969, 12, 31, 23, 59, 59, 500_000), 2, Decimal(5), 1), ("A", datetime(1970, 1, 1), 3, None, 1), ("C", START, 4, None, 1)]
+    rows += rows[:20]
+    known = [(s.strip(), m, i, p) for s, m, i, p, _ in rows if s and m]
+    expected = []
+    for s, m, i, p in known:
+        near = [q for t, n, _, q in known if t == s and m - timedelta(minutes=minutes) <= n <= m and q is not None]
+        expected.append((s, m, i, p, max(near, default=None), min(near, default=None)))
+    assert bag(spreads.with_price_range(spark.createDataFrame(rows, TRADE), minutes).collect()) == bag(expected)
+
+
+def test_candle_quartiles(spark):
+    at = [START, START + timedelta(minutes=4), START + timedelta(minutes=5)]
+    rows = [("A", at[0], 1, Decimal(1), 1), ("A", at[0], 2, Decimal(2), 1), ("A", at[1], 3, Decimal(4), 1), ("A", at[1], 4, Decimal(9), 1), ("A", at[1], 5, None, 1), ("A", at[2], 6, Decimal(7), 1), (None, at[2], 7, Decimal(3), 1)]
+    found = spreads.candle_quartiles(spark.createDataFrame(rows, TRADE), CandleSpec.of(300_000, "20230101", "20240101", "1000", "1800"))
+    assert bag(found.collect()) == bag([("A", at[0], 1.75, 3.0, 5.25, 4), ("A", at[2], 7.0, 7.0, 7.0, 1), (None, at[2], 3.0, 3.0, 3.0, 1)])
+
+
 def test_last_price_is_strictly_earlier(spark):
     deals, quotes = trades(800, 2), trades(300, 3)
     deals += deals[:50] + [("A", None, 1, Decimal(1), 1), ("C", START, None, None, 1)]
