@@ -1,13 +1,15 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
 Each element that can hold text blocks is a token, named by its tags and
-classes from the page's root down.  Tokens that occur equally often on the same
-pages of a host have equal occurrence vectors and form an equivalence class.
-A class is valid if enough pages hold it; a token's name holds the names of
-those around it, so valid classes nest into the host's template.  What lies
-directly in a template token is a slot.  Slots that carry the same text on most
-pages, or mostly links, belong to the template.  Those, and the elements whose
-meaning says that they are not the article, go; the other slots are the text.
+classes from the page's root down, and so is each text block at its place.
+Tokens that occur equally often on the same pages of a host have equal
+occurrence vectors and form an equivalence class.  A class is valid if enough
+pages hold it and an element is in it; a text in a valid class comes with that
+element, not with the article, and belongs to the template.  A token's name holds
+those of the elements around it, so valid classes nest.  What their texts leave of
+an element is its slot.  Slots that carry the same text on most pages, or mostly
+links, belong to the template too.  Template texts, such slots and the elements
+whose meaning says that they are not the article go; the other slots are the text.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -23,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.url_rules import host
+from candlewick.plans.storage import new_folder
 
 #: A class is valid from this many pages on; a slot with one text on this share of its pages, or this share of links, is template.
 LEAST_PAGES, SAME_TEXT, LINKS = 5, 0.6, 0.6
-
-#: Tasks over which the pages of one host are dealt.
-HOST_TASKS = 32
+#: A text needs more pages than an element to be template, as a few articles may well quote the same line.
+LEAST_TEXT_PAGES = 10
+#: Template texts are at most this share of a slot; where more is alike, the pages are versions of one article.
+FIXED_TEXT = 0.5
 
 #: Elements whose text is its own block and which can hold others.
 CONTAINERS = frozenset("html body article main section div nav header footer aside form ul ol table tbody thead tr td th dl details figure blockquote fieldset menu dialog center".split())
@@ -122,49 +127,58 @@ def text_blocks(page: str) -> tuple[list[TextBlock], dict[str, int]]:
     return found, tokens
 
 
-_EVIDENCE = pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.string()), ("times", pa.int32()), ("text", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())])
+_EVIDENCE = pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.string()), ("block", pa.int64()), ("times", pa.int32()), ("text", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())])
 
 
-def _digest(blocks: Iterable[TextBlock]) -> int:
-    return int.from_bytes(hashlib.blake2b("\n".join(b.text for b in blocks).encode(), digest_size=8).digest(), signed=True)
+def _digest(texts: Iterable[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(texts).encode(), digest_size=8).digest(), signed=True)
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and token: how often it occurs, and a hash and the size of the text directly in it."""
+    """For each page and element: how often it occurs, and a hash and the size of the text directly in it; the same for each text block."""
     for batch in batches:
         for first in range(0, batch.num_rows, 100):
             rows = []
             for site, content in zip(*(batch[c].slice(first, 100).to_pylist() for c in ("host", "html")), strict=True):
                 blocks, tokens = text_blocks(content or "")
-                page = _digest(b for b in blocks if not b.dropped)
+                page = _digest(b.text for b in blocks if not b.dropped)
                 inside: dict[str, list[TextBlock]] = {}
                 for b in blocks:
                     if not b.dropped:
                         inside.setdefault(b.token, []).append(b)
                 for token, times in tokens.items():
                     own = inside.get(token, [])
-                    rows.append({"host": site, "page": page, "token": token, "times": times, "text": _digest(own), "chars": sum(len(b.text) for b in own), "linked": sum(b.linked for b in own)})
+                    rows.append({"host": site, "page": page, "token": token, "times": times, "text": _digest(b.text for b in own), "chars": sum(len(b.text) for b in own), "linked": sum(b.linked for b in own)})
+                    for text, n in Counter(b.text for b in own).items():
+                        rows.append({"host": site, "page": page, "token": token, "block": _digest((token, text)), "times": n, "text": 0, "chars": n * len(text), "linked": 0})
             yield pa.RecordBatch.from_pylist(rows, schema=_EVIDENCE)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Slots that belong to a host's template: host and slots, an array of token names.
+    """The template of each host: slots, an array of element names, and fixed, an array of hashes of text blocks.
 
-    pages has host and html.  Hosts without such slots have no row.  Pages with
+    pages has host and html.  Hosts without a template have no row.  Pages with
     the same text count once, so an article found under many URLs is no template.
     """
-    found = pages.mapInArrow(_evidence, "host string, page long, token string, times int, text long, chars long, linked long").distinct()
+    found = pages.mapInArrow(_evidence, "host string, page long, token string, block long, times int, text long, chars long, linked long").distinct()
     # The exclusive or of one hash per page and count stands for a token's occurrence vector.
-    by_text = found.groupBy("host", "token", "text").agg(
+    by_text = found.groupBy("host", "token", "block", "text").agg(
         F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")
     )
-    tokens = by_text.groupBy("host", "token").agg(
+    tokens = by_text.groupBy("host", "token", "block").agg(
         F.sum("pages").alias("pages"), F.max(F.when(F.col("chars") > 0, F.col("pages"))).alias("same"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")
+    ).where(F.col("pages") >= F.when(F.col("block").isNull(), LEAST_PAGES).otherwise(LEAST_TEXT_PAGES))
+    classes = tokens.groupBy("host", "vector").agg(F.collect_list(F.struct("token", "block", "pages", "same", "chars", "linked")).alias("members"))
+    valid = classes.where(F.exists("members", lambda m: m["block"].isNull())).select("host", F.inline("members"))
+    of_element, of_block = (lambda c: F.when(F.col("block").isNull(), c)), (lambda c: F.when(F.col("block").isNotNull(), c))
+    slots = valid.groupBy("host", "token").agg(
+        *(F.max(of_element(F.col(c))).alias(c) for c in ("pages", "same", "chars", "linked")),
+        F.sum(of_block(F.col("chars") / F.col("pages"))).alias("fixed_chars"), F.collect_list(of_block(F.col("block"))).alias("fixed"),
     )
-    classes = tokens.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_list(F.struct("token", "same", "chars", "linked")).alias("members"))
-    slots = classes.where(F.col("pages") >= LEAST_PAGES).select("host", "pages", F.inline("members"))
-    template = slots.where((F.col("chars") > 0) & ((F.col("same") >= SAME_TEXT * F.col("pages")) | (F.col("linked") >= LINKS * F.col("chars"))))
-    return template.groupBy("host").agg(F.collect_list("token").alias("slots"))
+    template = (F.col("same") >= SAME_TEXT * F.col("pages")) | (F.col("linked") >= LINKS * F.col("chars"))
+    within = F.col("fixed_chars") <= FIXED_TEXT * F.col("chars") / F.col("pages")
+    judged = slots.where("chars > 0").select("host", F.when(template, F.col("token")).alias("slot"), F.when(within & ~template, F.col("fixed")).alias("fixed"))
+    return judged.where("slot is not null or size(fixed) > 0").groupBy("host").agg(F.collect_list("slot").alias("slots"), F.flatten(F.collect_list("fixed")).alias("fixed"))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,11 +186,12 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in range(0, batch.num_rows, 100):
             part = batch.slice(first, 100)
             texts = []
-            for page, slots in zip(part["html"].to_pylist(), part["slots"].to_pylist(), strict=True):
-                blocks = [b for b in text_blocks(page or "")[0] if not b.dropped and b.token not in (slots or ())]
+            for page, slots, fixed in zip(*(part[c].to_pylist() for c in ("html", "slots", "fixed")), strict=True):
+                slots, fixed = set(slots or ()), set(fixed or ())
+                blocks = [b for b in text_blocks(page or "")[0] if not b.dropped and b.token not in slots and not (fixed and _digest((b.token, b.text)) in fixed)]
                 articles = [b for b in blocks if b.in_article]
                 texts.append("\n".join(b.text for b in articles or blocks))
-            kept = part.drop_columns(["html", "slots"])
+            kept = part.drop_columns(["html", "slots", "fixed"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(texts, pa.string())], names=[*kept.schema.names, "text"])
 
 
@@ -187,14 +202,15 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     what a page marks as its article, only that part.  Blocks are joined by newlines
     in page order, with single spaces inside.  Null and empty pages and pages
     without article text give an empty text.  Null URLs count as one host.
-    Repeated rows stay.  Columns of pages named text or slots are replaced.
+    Repeated rows stay.  Columns of pages named text, slots or fixed are replaced.
     """
-    kept = [f"`{c}`" for c in pages.columns if c not in (page, "text", "slots")]
+    kept = [f"`{c}`" for c in pages.columns if c not in (page, "text", "slots", "fixed")]
     rows = pages.select(*kept, F.col(f"`{page}`").alias("html"), host(F.col(f"`{url}`")).alias("_host"))
-    shared = templates(rows.select(F.col("_host").alias("host"), "html")).withColumnRenamed("host", "_host")
-    # Pages of one host are dealt over several tasks, each with a copy of its template.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("html"), F.lit(HOST_TASKS)))
-    copies = shared.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_TASKS - 1)).cast("array<long>")))
-    joined = salted.join(copies, ["_host", "_salt"], "left").select(*kept, "html", "slots")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("html", "slots").schema)
+    # Once templates are stored, their size is known: small ones are broadcast, so that pages stay where they are.
+    # Beyond that both sides are shuffled by host, and adaptive execution splits the pages of a busy one.
+    stored = new_folder(pages.sparkSession, "page-templates")
+    templates(rows.select(F.col("_host").alias("host"), "html")).write.parquet(stored)
+    shared = pages.sparkSession.read.parquet(stored).withColumnRenamed("host", "_host")
+    joined = rows.join(shared, "_host", "left").select(*kept, "html", "slots", "fixed")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.drop("html", "slots", "fixed").schema)
     return joined.mapInArrow(_extract, f"{columns}, text string")

@@ -273,6 +273,22 @@ def test_page_text_leaves_out_what_articles_of_a_host_share(spark):
     assert got == {**{i: f"Title {i}\nText {i}" for i in range(6)}, **{i: "Title x\nText x\nSend this to a friend" for i in range(6, 12)}}
 
 
+def test_page_text_leaves_out_texts_that_come_with_an_element(spark):
+    # Made-up pages: no list names the menu, its text changes, and the calls for letters stand between an article's own paragraphs.
+    menu = "<div class='m1'><a href='/'>Home of {0}</a> <a href='/b'>Things like {0}</a></div>"
+    page = "<body>" + menu + "<article><p>{1} number {0}</p><p>Write to us!</p><p>The end of {0}</p></article><div class='x'></div></body>"
+    long = "What happened to the people of this town in the long winter after the bridge had gone"
+    pages = [(i, f"http://h.net/{i}", page.format(i, long)) for i in range(10)]
+    other = "<body>" + menu + "<div class='text'><p>{1} number {0}</p></div></body>"
+    pages += [(i, f"http://h.net/{i}", other.format(i, long)) for i in range(10, 20)]
+    versions = "<body><article><p>" + long + "</p><p>Changed {0} times</p></article></body>"
+    pages += [(i, f"http://versions.net/{i}", versions.format(i)) for i in range(20, 30)]
+    assert "Home of 1 Things like 1" in [b.text for b in extraction.text_blocks(pages[1][2])[0] if not b.dropped]
+    got = {r.page_id: r.text for r in extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    want = {i: f"{long} number {i}\nThe end of {i}" for i in range(10)} | {i: f"{long} number {i}" for i in range(10, 20)}
+    assert got == want | {i: f"{long}\nChanged {i} times" for i in range(20, 30)}
+
+
 @pytest.mark.parametrize(
     ("page", "want"),
     [
