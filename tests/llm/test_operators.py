@@ -186,6 +186,23 @@ def test_packing_needs_few_sequences(spark):
     assert -(-sum(lengths) // 1024) <= used <= len(first_fit)
 
 
+def test_packing_goes_on_until_no_fewer_sequences_are_possible():
+    rng = random.Random(5)
+    lengths = [1024, 0] + [rng.randint(100, 600) for _ in range(1500)]
+    best = packing.evolve(lengths, 1024, 1, [])
+    assert sorted(i for s in best for i in s) == list(range(len(lengths)))
+    assert max(sum(lengths[i] for i in s) for s in best) <= 1024
+    first_fit = packing._best_fit([], list(range(len(lengths))), lengths, 1024)
+    assert len(best) == packing.fewest(lengths, 1024) + 1 < len(first_fit)  # the empty piece lies alone
+
+
+def test_no_packing_needs_fewer_sequences_than_the_bound():
+    assert packing.fewest([], 10) == 0
+    assert packing.fewest([6, 6, 6], 10) == 3
+    assert packing.fewest([7, 7, 4, 4], 10) == 3
+    assert packing.fewest([5, 5, 5, 5, 3], 10) == 3
+
+
 def test_mixing_comes_near_targets_of_small_sources(spark):
     rng = random.Random(4)
     rows = [(i, "w " * int(rng.lognormvariate(4, 0.7)), f"s{i % 6}") for i in range(90)]
