@@ -59,25 +59,27 @@ def _best_fit(packed: Packing, loose: list[int], lengths: list[int], capacity: i
 
 def _fill_up(loose: list[int], lengths: list[int], capacity: int) -> Packing:
     """New sequences for the loose pieces, longest first: each takes the longest piece left and those others that fill it best."""
-    packed = []
+    packed, loose, order = [], loose[:], lambda i: -lengths[i]
     while loose:
         room = capacity - lengths[loose[0]]
-        sums, within = [1], (2 << room) - 1  # bit n of sums[k] is set if some of the first k other pieces are n long together
-        first = bisect_left(loose, -room, 1, key=lambda i: -lengths[i])
-        for i in loose[first:]:
-            sums.append((sums[-1] | sums[-1] << lengths[i]) & within)
-            if sums[-1] >> room:
-                break
-        held, left, n = [loose[0]], [], sums[-1].bit_length() - 1
-        for k in range(len(sums) - 1, 0, -1):
-            i = loose[first + k - 1]
-            if sums[k - 1] >> n & 1:
-                left.append(i)
-            else:
-                held.append(i)
-                n -= lengths[i]
+        sums, places, within = [1], [], (2 << room) - 1  # bit n of sums[k] is set if some pieces at the first k places are n long together
+        at = bisect_left(loose, -room, 1, key=order)
+        while at < len(loose) and not sums[-1] >> room:
+            n = lengths[loose[at]]
+            more = (sums[-1] | sums[-1] << n) & within
+            if more == sums[-1]:  # nor would another piece of this length add a sum
+                at = bisect_right(loose, -n, at, key=order)
+                continue
+            sums.append(more)
+            places.append(at)
+            at += 1
+        held, n = [loose[0]], sums[-1].bit_length() - 1
+        for k in range(len(places) - 1, -1, -1):
+            if not sums[k] >> n & 1:
+                held.append(loose.pop(places[k]))
+                n -= lengths[held[-1]]
         packed.append(held)
-        loose = loose[1:first] + left[::-1] + loose[first + len(sums) - 1:]
+        del loose[0]
     return packed
 
 

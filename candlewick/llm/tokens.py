@@ -26,16 +26,29 @@ def _byte_names() -> dict[int, str]:
     return {b: chr(b if b in printable else next(others)) for b in range(256)}
 
 
+class _Numbers(dict):
+    """Numbers as four little-endian bytes."""
+
+    def __missing__(self, number: int) -> bytes:
+        held = self[number] = number.to_bytes(4, "little")
+        return held
+
+
 class _Tokens(dict):
     """Ids, as little-endian 32-bit numbers, of what no merge crosses."""
 
     def __init__(self, model):
         super().__init__()
         self.model, self.names = model, _byte_names()
+        self.numbers = _Numbers()
 
-    def __missing__(self, token: str) -> bytes:
+    def merged(self, token: str) -> bytes:
+        """Ids of a token, which is not remembered."""
         named = token.encode().decode("latin-1").translate(self.names)
-        ids = self[token] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(named)])
+        return b"".join([self.numbers[t.id] for t in self.model.tokenize(named)])
+
+    def __missing__(self, token: str) -> bytes:
+        ids = self[token] = self.merged(token)
         return ids
 
 
@@ -51,8 +64,8 @@ class _AfterSpace(dict):
         self.tokens = tokens
 
     def __missing__(self, part: str) -> bytes:
-        if part.isalpha():  # one token; most parts are such words
-            ids = self[part] = self.tokens[f" {part}"]
+        if part.isalpha():  # one token; most parts are such words, so they are remembered here only
+            ids = self[part] = self.tokens.merged(f" {part}")
         elif not part or part[0].isspace():  # spaces in a row can share a token
             raise _Unsplit
         else:

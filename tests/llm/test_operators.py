@@ -196,6 +196,26 @@ def test_packing_goes_on_until_no_fewer_sequences_are_possible():
     assert len(best) == packing.fewest(lengths, 1024) + 1 < len(first_fit)  # the empty piece lies alone
 
 
+def test_filling_passes_over_pieces_of_equal_length():
+    class Counted(list):
+        reads = 0
+
+        def __getitem__(self, i):
+            self.reads += 1
+            return super().__getitem__(i)
+
+    lengths = Counted([900] * 500 + [100] * 4000)
+    packed = packing._fill_up(list(range(4500)), lengths, 1024)
+    assert len(packed) == 500 + 350 and sorted(i for s in packed for i in s) == list(range(4500))
+    assert lengths.reads < 100 * len(lengths)
+
+
+def test_a_word_is_remembered_once():
+    encoder = tokens.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.text("one word after another")
+    assert {"word", "after", "another"} == set(encoder.after_space) and set(encoder.tokens) == {"one"}
+
+
 def test_no_packing_needs_fewer_sequences_than_the_bound():
     assert packing.fewest([], 10) == 0
     assert packing.fewest([6, 6, 6], 10) == 3
